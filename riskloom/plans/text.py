@@ -254,3 +254,32 @@ def apply_topic_model_table(spark: SparkSession, data_dir: str, cutoff: date | s
     run = text_features(old, lexicon, stop_words)
     new_docs = scored_documents(new, lexicon).select("complaint_id", "cleaned")
     return apply_topic_model(run.model, new_docs, stop_words).select("complaint_id", "topic_id", "weights")
+
+
+def require_feature_audit(features: DataFrame) -> None:
+    """Gate a feature load: unique, non-empty IDs and no NULL label or topic name."""
+    from riskloom.operators.quality import AuditFailed, require_key_audit
+
+    require_key_audit(features, "complaint_id")
+    missing = features.agg(
+        F.count_if(F.col("sentiment_label").isNull()).alias("label"), F.count_if(F.col("topic_name").isNull()).alias("topic")
+    ).first()
+    if missing["label"] or missing["topic"]:
+        raise AuditFailed(f"feature audit failed: {missing['label']} NULL labels, {missing['topic']} NULL topic names")
+
+
+def load_text_features(landed: DataFrame, root: str, loaded_at: str) -> DataFrame:
+    """Type a landed all-text feature file, audit it, and replace the feature table.
+
+    The audit runs before the write and on the written version; the new
+    version is committed only when both pass.
+    """
+    from riskloom.sources.publish import publish
+
+    typed = coerce_feature_types(landed, loaded_at)
+    require_feature_audit(typed)
+    return publish(typed, root, "text_features_loaded", audit=require_feature_audit)
+
+
+def landed_feature_columns() -> list[str]:
+    return list(FEATURE_COLUMNS)
