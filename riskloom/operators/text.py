@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,12 +54,15 @@ class NoNarratives(RuntimeError):
 def select_narratives(current: DataFrame, text_col: str = "complaint_what_happened") -> DataFrame:
     """Complaints with a non-empty narrative (surrounding white space removed).
 
-    Fails with :class:`NoNarratives` when none remain.
+    Fails with :class:`NoNarratives` when none remain.  The result is
+    persisted: the emptiness check already computes it, and cleaning,
+    urgency and sentiment all read it.
     """
     narrative = strip_ws(F.coalesce(F.col(text_col), F.lit("")))
     out = current.select(
         "complaint_id", narrative.alias("narrative"), "date_received", "company", "product", "state"
     ).filter(F.col("narrative") != F.lit(""))
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
     if out.isEmpty():
         raise NoNarratives("no complaint narrative remains after removing empty ones")
     return out
@@ -143,62 +147,13 @@ def checked_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     return F.broadcast(df)
 
 
-def _tokens(text: Column) -> Column:
-    words = F.split(text, rf"(?U){_S}+")
-    trimmed = F.transform(words, lambda w: F.regexp_replace(w, r"(?U)^[^\w]+|[^\w]+$", ""))
-    return F.filter(trimmed, lambda w: w != F.lit(""))
-
-
 def _sign(x: Column) -> Column:
     return F.when(x < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
 
 
-def _damping(distance: Column) -> Column:
-    out = F.lit(DISTANCE_DAMPING[-1])
-    for d in range(len(DISTANCE_DAMPING) - 1, 0, -1):
-        out = F.when(distance == F.lit(d), F.lit(DISTANCE_DAMPING[d - 1])).otherwise(out)
-    return out
-
-
-def _hit_score(hits: Column, contrast_at: Column) -> Column:
-    """Sum of adjusted valences over a narrative's lexicon hits.
-
-    A hit is ``struct(end, kind, valence, shouting)``; ``end`` is the token
-    position of its last word.  Modifiers count when they end one to three
-    tokens before a valence word.
-    """
-    reach = len(DISTANCE_DAMPING)
-
-    def one(h: Column) -> Column:
-        def near(m: Column) -> Column:
-            gap = h["end"] - m["end"]
-            return (gap >= 1) & (gap <= reach)
-
-        close = F.filter(hits, near)
-        shift = F.aggregate(
-            close,
-            F.when(h["shouting"], F.lit(CAPS_STEP)).otherwise(F.lit(0.0)),
-            lambda acc, m: acc
-            + F.when(m["kind"] == F.lit("booster"), F.lit(BOOSTER_STEP) * _damping(h["end"] - m["end"]))
-            .when(m["kind"] == F.lit("dampener"), F.lit(-BOOSTER_STEP) * _damping(h["end"] - m["end"]))
-            .otherwise(F.lit(0.0)),
-        )
-        negation = F.aggregate(
-            close,
-            F.lit(1.0),
-            lambda acc, m: acc * F.when(m["kind"] == F.lit("negator"), F.lit(NEGATION_SCALAR)).otherwise(F.lit(1.0)),
-        )
-        position = h["end"] + 1
-        contrast = (
-            F.when((contrast_at > 0) & (position < contrast_at), F.lit(CONTRAST_BEFORE))
-            .when((contrast_at > 0) & (position > contrast_at), F.lit(CONTRAST_AFTER))
-            .otherwise(F.lit(1.0))
-        )
-        v = h["valence"]
-        return (v + _sign(v) * shift) * negation * contrast
-
-    valences = F.filter(hits, lambda h: h["kind"] == F.lit("valence"))
-    return F.aggregate(F.transform(valences, one), F.lit(0.0), lambda acc, x: acc + x)
+#: Tokens for sentiment: word characters, with inner apostrophes or hyphens kept ("don't", "good-faith").
+SENTIMENT_TOKEN = r"(?U)\w+(?:['\-]\w+)*"
+MODIFIER_KINDS = ("booster", "dampener", "negator")
 
 
 def score_sentiment(
@@ -211,96 +166,96 @@ def score_sentiment(
 ) -> DataFrame:
     """Valence-aware sentiment score and label per narrative, from the uncleaned text.
 
-    Tokens (and two-word phrases) are exploded and matched against the
-    lexicon with a broadcast hash join whose size is checked first.  Only the
-    hits are collected per narrative; the narratives arrive partitioned by
-    ID, so neither the explode nor the per-narrative grouping moves rows
-    between tasks.  Each narrative's short hit list is then scored with the
-    negation, booster, capitals, contrast and punctuation rules.
+    1. Tokens are exploded with their positions; each token and each
+       two-word phrase (token and next token, zipped in place) is looked up in
+       the size-checked, broadcast lexicon, and only hits are kept.
+    2. Over each narrative's hits, range-framed windows find the modifier
+       ending exactly one, two and three tokens before a valence word and
+       the first contrast word; each valence is adjusted with plain column
+       arithmetic (boosters and dampeners with distance damping, capitals,
+       negation, contrast).
+    3. One sum per narrative, then punctuation emphasis and normalisation.
+
+    Narratives arrive partitioned by ID, so every window and the per-ID sum
+    run where the rows already are: no shuffle, no Python, no lambdas.
     """
-    lex = checked_broadcast(
-        lexicon.select(
-            F.lower("token").alias("_term"), F.col("kind"), F.col("valence").cast("double").alias("valence")
-        ),
-        max_lexicon_rows,
-        "sentiment lexicon",
-    )
+    lex = lexicon.select(F.lower("token").alias("_term"), F.col("kind"), F.col("valence").cast("double").alias("valence"))
+    marker = lexicon.sparkSession.createDataFrame([(contrast_word, "contrast", None)], "_term string, kind string, valence double")
+    lex = checked_broadcast(lex.unionByName(marker), max_lexicon_rows, "sentiment lexicon")
     raw = F.col(text_col)
-    toks = _tokens(raw)
-    low = F.transform(toks, lambda t: F.lower(t))
-    base = narratives.select(
-        F.col(key),
-        toks.alias("_toks"),
-        (raw.rlike(r"\p{Lu}") & raw.rlike(r"\p{Ll}")).alias("_mixed"),
-        F.array_position(low, contrast_word).alias("_contrast"),
-        (F.length(raw) - F.length(F.replace(raw, F.lit("!"), F.lit("")))).alias("_bangs"),
-        (F.length(raw) - F.length(F.replace(raw, F.lit("?"), F.lit("")))).alias("_questions"),
-    )
-    singles = base.select(key, "_mixed", F.posexplode("_toks").alias("_pos", "_tok")).select(
+    mixed = raw.rlike(r"\p{Lu}") & raw.rlike(r"\p{Ll}")
+    words = narratives.select(F.col(key), mixed.alias("_mixed"), F.regexp_extract_all(raw, F.lit(SENTIMENT_TOKEN), 0).alias("_w"))
+    following = F.slice("_w", 2, F.greatest(F.size("_w"), F.lit(1)))
+    tokens = words.select(key, "_mixed", F.posexplode(F.arrays_zip(F.col("_w"), following)).alias("_pos", "_z"))
+    tok = F.col("_z")["_w"]
+    low = F.lower(tok)
+    tokens = tokens.select(
         key,
-        F.col("_pos").alias("end"),
-        F.lower("_tok").alias("_term"),
-        (F.col("_mixed") & (F.col("_tok") == F.upper("_tok")) & (F.col("_tok") != F.lower("_tok"))).alias("shouting"),
+        "_pos",
+        low.alias("_low"),
+        F.concat(low, F.lit(" "), F.lower(F.col("_z")["1"])).alias("_pair"),
+        (F.col("_mixed") & (tok == F.upper(tok)) & (tok != low)).alias("_shouting"),
     )
-    low_toks = F.transform(F.col("_toks"), lambda t: F.lower(t))
-    pair_list = F.filter(
-        F.zip_with(low_toks, F.slice(low_toks, 2, F.size(low_toks)), lambda a, b: F.concat(a, F.lit(" "), b)),
-        lambda p: p.isNotNull(),
+    single_hits = tokens.join(lex.withColumnRenamed("_term", "_low"), "_low", "inner").select(
+        key, F.col("_pos").alias("end"), "kind", "valence", F.col("_shouting").alias("shouting")
     )
-    pairs = base.select(key, F.posexplode(pair_list).alias("_pos", "_term")).select(
-        key, (F.col("_pos") + 1).alias("end"), "_term", F.lit(False).alias("shouting")
+    pair_hits = tokens.join(lex.withColumnRenamed("_term", "_pair"), "_pair", "inner").select(
+        key, (F.col("_pos") + 1).alias("end"), "kind", "valence", F.lit(False).alias("shouting")
     )
-    hits = (
-        singles.unionByName(pairs)
-        .join(lex, "_term", "inner")
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("end", "kind", "valence", "shouting")).alias("_hits"))
+    hits = single_hits.unionByName(pair_hits)
+    ordered = Window.partitionBy(key).orderBy("end")
+    modifier = F.when(F.col("kind").isin(*MODIFIER_KINDS), F.col("kind"))
+    v = F.col("valence")
+    shift = F.when(F.col("shouting"), F.lit(CAPS_STEP)).otherwise(F.lit(0.0))
+    negation = F.lit(1.0)
+    for d, damp in enumerate(DISTANCE_DAMPING, start=1):
+        kind_d = F.max(modifier).over(ordered.rangeBetween(-d, -d))
+        shift = shift + F.when(kind_d == F.lit("booster"), F.lit(BOOSTER_STEP * damp)).when(
+            kind_d == F.lit("dampener"), F.lit(-BOOSTER_STEP * damp)
+        ).otherwise(F.lit(0.0))
+        negation = negation * F.when(kind_d == F.lit("negator"), F.lit(NEGATION_SCALAR)).otherwise(F.lit(1.0))
+    contrast_at = F.min(F.when(F.col("kind") == F.lit("contrast"), F.col("end"))).over(Window.partitionBy(key))
+    contrast = (
+        F.when(F.col("end") < contrast_at, F.lit(CONTRAST_BEFORE))
+        .when(F.col("end") > contrast_at, F.lit(CONTRAST_AFTER))
+        .otherwise(F.lit(1.0))
     )
-    scored = base.join(hits, key, "left")
-    total = F.coalesce(_hit_score(F.col("_hits"), F.col("_contrast")), F.lit(0.0))
+    adjusted = F.when(F.col("kind") == F.lit("valence"), (v + _sign(v) * shift) * negation * contrast)
+    totals = hits.select(key, adjusted.alias("_term_score")).groupBy(key).agg(F.sum("_term_score").alias("_total"))
+    facts = narratives.select(
+        F.col(key),
+        (F.length(raw) - F.length(F.replace(raw, F.lit("!"), F.lit("")))).alias("_bangs"),
+        (F.length(raw) - F.length(F.replace(raw, F.lit("?"), F.lit("")))).alias("_questions"),
+    )
+    per_doc = facts.join(totals, key, "left")
+    t = F.coalesce(F.col("_total"), F.lit(0.0))
     emphasis = F.least(F.col("_bangs"), F.lit(EXCLAMATION_MAX)) * F.lit(EXCLAMATION_STEP) + F.when(
         F.col("_questions") > 1, F.least(F.col("_questions") * F.lit(QUESTION_STEP), F.lit(QUESTION_MAX))
     ).otherwise(F.lit(0.0))
-    with_total = scored.select(key, total.alias("_total"), emphasis.alias("_emphasis"))
-    t = F.col("_total")
-    boosted = F.when(t > 0, t + F.col("_emphasis")).when(t < 0, t - F.col("_emphasis")).otherwise(t)
+    boosted = F.when(t > 0, t + emphasis).when(t < 0, t - emphasis).otherwise(t)
     compound = F.round(boosted / F.sqrt(boosted * boosted + F.lit(NORMALIZATION_ALPHA)), 4)
-    return with_total.select(key, compound.alias("sentiment_score")).select(
+    return per_doc.select(key, compound.alias("sentiment_score")).select(
         key, "sentiment_score", sentiment_label("sentiment_score").alias("sentiment_label")
     )
 
 
-def stop_word_array(stop_words: DataFrame, column: str = "word", max_entries: int = 100_000) -> DataFrame:
-    """Stop words as a one-row array column ``_stop`` (size-checked)."""
-    n = stop_words.count()
-    if n > max_entries:
-        raise ValueError(f"{n} stop words exceed the broadcast limit of {max_entries}")
-    return stop_words.agg(F.array_sort(F.collect_set(F.lower(column))).alias("_stop"))
-
-
-def document_terms(docs: DataFrame, stop_words: DataFrame, text_col: str = "cleaned") -> DataFrame:
+def document_terms(docs: DataFrame, stop_words: DataFrame, text_col: str = "cleaned", max_stop_words: int = 1_000_000) -> DataFrame:
     """(complaint_id, term) occurrences: unigrams and bigrams after stop-word removal.
 
-    Tokens are runs of two or more word characters; stop words are removed
-    before bigrams are formed.
+    Tokens are runs of two or more word characters.  Tokens are exploded
+    with their positions, stop words removed with a broadcast anti join
+    (size-checked), and each bigram pairs a token with the next remaining
+    one (``lead`` over the document's tokens).  Documents arrive partitioned
+    by ID, so neither the window nor the later per-document counts move rows.
     """
-    with_stop = docs.crossJoin(F.broadcast(stop_word_array(stop_words)))
-    tokens = F.regexp_extract_all(F.col(text_col), F.lit(r"(?U)\w\w+"), 0)
-    kept = F.filter(tokens, lambda t: ~F.array_contains(F.col("_stop"), t))
-    return (
-        with_stop.select("complaint_id", kept.alias("_t"))
-        .select(
-            "complaint_id",
-            F.concat(
-                F.col("_t"),
-                F.filter(
-                    F.zip_with(F.col("_t"), F.slice(F.col("_t"), 2, F.size("_t")), lambda a, b: F.concat(a, F.lit(" "), b)),
-                    lambda t: t.isNotNull(),
-                ),
-            ).alias("_terms"),
-        )
-        .select("complaint_id", F.explode("_terms").alias("term"))
+    stop = checked_broadcast(stop_words.select(F.lower(F.col(stop_words.columns[0])).alias("_tok")).distinct(), max_stop_words, "stop words")
+    tokens = docs.select(
+        "complaint_id", F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(r"(?U)\w\w+"), 0)).alias("_pos", "_tok")
     )
+    kept = tokens.join(stop, "_tok", "left_anti")
+    following = F.lead("_tok").over(Window.partitionBy("complaint_id").orderBy("_pos"))
+    pairs = kept.select("complaint_id", "_tok", F.concat(F.col("_tok"), F.lit(" "), following).alias("_pair"))
+    return pairs.select("complaint_id", F.explode(F.array_compact(F.array("_tok", "_pair"))).alias("term"))
 
 
 def term_frequencies(terms: DataFrame) -> DataFrame:

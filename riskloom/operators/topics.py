@@ -145,11 +145,19 @@ class TopicModel:
         return cls(vocabulary, h, meta["n_docs"], meta["losses"])
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint to ``spark.checkpoint.dir`` when configured, else persist in memory and disk."""
+def cut_lineage(df: DataFrame, reliable: bool = False) -> DataFrame:
+    """Keep ``df`` for several readers.
+
+    By default it is persisted in memory and on disk: a lost executor's
+    partitions are recomputed from a short, fixed lineage.  With
+    ``reliable`` it is checkpointed to ``spark.checkpoint.dir`` (shared
+    storage), which cuts the lineage outright; without that setting it falls
+    back to persisting.
+    """
     spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if reliable and folder:
+        spark.sparkContext.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
