@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,16 +42,17 @@ def document_matrix(weights: DataFrame) -> DataFrame:
     )
 
 
-def _flatten(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = np.fromiter((len(a) for a in pdf["idx"]), dtype=np.int64, count=len(pdf))
-    rows = np.repeat(np.arange(len(pdf)), lengths)
-    if lengths.sum():
-        cols = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["idx"]])
-        vals = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["val"]])
-    else:
-        cols = np.zeros(0, dtype=np.int64)
-        vals = np.zeros(0, dtype=np.float64)
-    return rows, cols, vals
+def _flatten(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, column, value) triplets of a batch of sparse rows, read zero-copy from Arrow."""
+    idx = batch.column(batch.schema.get_field_index("idx"))
+    val = batch.column(batch.schema.get_field_index("val"))
+    offsets = idx.offsets.to_numpy()
+    lengths = np.diff(offsets)
+    rows = np.repeat(np.arange(batch.num_rows), lengths)
+    cols = idx.values.to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+    vals = val.values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    start, end = offsets[0], offsets[-1]
+    return rows, cols[start:end] if len(cols) != end - start else cols, vals[start:end] if len(vals) != end - start else vals
 
 
 def nnls_rows(b: np.ndarray, gram: np.ndarray, iters: int = 60, start: np.ndarray | None = None) -> np.ndarray:
@@ -73,10 +75,10 @@ def nnls_rows(b: np.ndarray, gram: np.ndarray, iters: int = 60, start: np.ndarra
     return x
 
 
-def _solve_batch(pdf: pd.DataFrame, h: np.ndarray, gram: np.ndarray, iters: int) -> tuple[np.ndarray, tuple]:
-    rows, cols, vals = _flatten(pdf)
+def _solve_batch(batch: pa.RecordBatch, h: np.ndarray, gram: np.ndarray, iters: int) -> tuple[np.ndarray, tuple]:
+    rows, cols, vals = _flatten(batch)
     k = h.shape[0]
-    xh = np.zeros((len(pdf), k))
+    xh = np.zeros((batch.num_rows, k))
     if len(vals):
         np.add.at(xh, rows, vals[:, None] * h[:, cols].T)
     w = nnls_rows(xh, gram, iters)
@@ -112,14 +114,18 @@ class TopicModel:
         spark = matrix.sparkSession
         h_b = spark.sparkContext.broadcast(self.components)
 
-        def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hv = h_b.value
             g = hv @ hv.T
-            for pdf in batches:
-                w, _ = _solve_batch(pdf, hv, g, iters)
-                yield pd.DataFrame({"complaint_id": pdf["complaint_id"], "weights": list(w)})
+            for batch in batches:
+                w, _ = _solve_batch(batch, hv, g, iters)
+                weights = pa.FixedSizeListArray.from_arrays(pa.array(w.ravel(), pa.float64()), hv.shape[0])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(batch.schema.get_field_index("complaint_id")), weights.cast(pa.list_(pa.float64()))],
+                    names=["complaint_id", "weights"],
+                )
 
-        return matrix.mapInPandas(solve, DOC_WEIGHTS_SCHEMA)
+        return matrix.mapInArrow(solve, DOC_WEIGHTS_SCHEMA)
 
     def save(self, path: str) -> None:
         """Store the vocabulary and components as Parquet below ``path``."""
@@ -187,31 +193,29 @@ def fit_topics(
     for _ in range(max_iter if n_terms and n_docs else 0):
         h_b = spark.sparkContext.broadcast(h)
 
-        def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hv = h_b.value
             g = hv @ hv.T
             kk = hv.shape[0]
             wtx = np.zeros((kk, hv.shape[1]))
             wtw = np.zeros((kk, kk))
             xnorm = 0.0
-            for pdf in batches:
-                w, (rows, cols, vals) = _solve_batch(pdf, hv, g, inner_iters)
+            for batch in batches:
+                w, (rows, cols, vals) = _solve_batch(batch, hv, g, inner_iters)
                 if len(vals):
                     np.add.at(wtx.T, cols, w[rows] * vals[:, None])
                     xnorm += float(vals @ vals)
                 wtw += w.T @ w
             used = np.nonzero(wtx.any(axis=0))[0]
-            out = {"j": used.astype("int32")}
+            j = np.concatenate([used, np.arange(-1, -kk - 2, -1)]).astype(np.int32)
+            columns = [pa.array(j)]
             for i in range(kk):
-                out[f"c{i}"] = wtx[i, used]
-            frame = pd.DataFrame(out)
-            extra = {"j": np.arange(-1, -kk - 2, -1, dtype="int32")}
-            for i in range(kk):
-                extra[f"c{i}"] = np.append(wtw[:, i], xnorm if i == 0 else 0.0)
-            yield pd.concat([frame, pd.DataFrame(extra)], ignore_index=True)
+                tail = np.append(wtw[:, i], xnorm if i == 0 else 0.0)
+                columns.append(pa.array(np.concatenate([wtx[i, used], tail]), pa.float64()))
+            yield pa.RecordBatch.from_arrays(columns, names=["j"] + [f"c{i}" for i in range(kk)])
 
         sums = (
-            matrix.mapInPandas(partials, part_schema)
+            matrix.mapInArrow(partials, part_schema)
             .groupBy("j")
             .agg(*[F.sum(f"c{i}").alias(f"c{i}") for i in range(k)])
             .toPandas()

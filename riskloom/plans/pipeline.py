@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ MODELS = [
 
 def build_warehouse_models(spark: SparkSession, data_dir: str, root: str, loaded_at: str = "2026-01-05 00:00:00") -> dict[str, DataFrame]:
     """Write every warehouse model below ``root`` and return the stored tables."""
-    current = current_complaints_table(spark, data_dir)
+    current = current_complaints_table(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     staged, quarantine = stage_complaints(current)
     write_table(quarantine, root, "stage_complaints_quarantine")
     t: dict[str, DataFrame] = {"stg_complaints": write_table(staged, root, "stg_complaints")}

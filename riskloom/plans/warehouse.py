@@ -11,6 +11,7 @@ start from Parquet instead of recomputing the lineage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,9 +155,12 @@ def company_risk_report(spark: SparkSession, data_dir: str, out_root: str | None
     scorecard and the risk score, each read back from storage.
     """
     root = out_root or output_root(spark)
-    staged, quarantine = stage_complaints(current_complaints_table(spark, data_dir))
+    current = current_complaints_table(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    staged, quarantine = stage_complaints(current)
     write_table(quarantine, root, "stage_complaints_quarantine")
     enriched = write_table(enrich_complaints(staged), root, "int_complaints_enriched")
     tables = build_star(enriched, root)
     scorecard = write_table(marts.company_risk(tables["fct_complaints"], tables["dim_company"]), root, "mart_company_risk")
-    return write_table(marts.company_risk_score(scorecard), root, "mart_company_risk_score")
+    scores = write_table(marts.company_risk_score(scorecard), root, "mart_company_risk_score")
+    current.unpersist()
+    return scores

@@ -85,7 +85,7 @@ def publish(
         raise
     fs, p, jvm = _fs(spark, path)
     fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), False).close()
-    return spark.read.parquet(path)
+    return written
 
 
 def write_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
