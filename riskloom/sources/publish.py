@@ -70,6 +70,11 @@ def publish(
     spark = df.sparkSession
     version = f"v{time.strftime('%Y%m%d%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{name}/{version}"
+    if partition_by:
+        # Rebalance on the partition columns: adaptive execution then writes
+        # files of about the advisory partition size per folder, splitting a
+        # hot partition value over several tasks instead of one.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
