@@ -84,6 +84,33 @@ def company_risk(fact: DataFrame, dim_company: DataFrame) -> DataFrame:
     return scorecard(fact, "company_key", dim_company, spreads, "company_rank")
 
 
+def company_risk_from_complaints(enriched: DataFrame) -> DataFrame:
+    """Company scorecard straight from enriched complaints, in one aggregation.
+
+    The canonical name (smallest spelling) is aggregated with the measures,
+    which equals joining the company dimension built from the same rows, but
+    reads the complaints once and needs no join.
+    """
+    from riskloom.operators import star
+
+    keyed = enriched.filter(F.col("company").isNotNull()).select(
+        star.company_key().alias("company_key"),
+        "company",
+        star.product_key().alias("product_key"),
+        star.issue_key().alias("issue_key"),
+        star.geography_key().alias("geography_key"),
+        "timely_response_flag",
+        "untimely_response_flag",
+    )
+    spreads = {"distinct_products": "product_key", "distinct_issues": "issue_key", "distinct_states": "geography_key"}
+    aggregated = keyed.groupBy("company_key").agg(
+        F.min("company").alias("company_name"),
+        *_base_measures(),
+        *[_distinct(src, out) for out, src in spreads.items()],
+    )
+    return _finish_measures(aggregated, "company_rank", ["company_key", "company_name"], list(spreads))
+
+
 def product_risk(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Product scorecard, one row per (product, sub-product) spelling."""
     spreads = {"distinct_companies": "company_key", "distinct_issues": "issue_key", "distinct_states": "geography_key"}
@@ -176,15 +203,17 @@ def company_risk_score(
 
     Components are computed in exact decimals; the score rounds the weighted
     sum of the unrounded components, and the tier tests the rounded score.
-    The min/max row is a one-row aggregate, so the cross join is a broadcast
-    of one row.
+    The minima and maxima are windows over the whole scorecard (one row per
+    company, already gathered for its share and rank), so the scorecard is
+    computed once rather than once more for its bounds.
     """
     exact = "decimal(20,2)"
-    bounds = scorecard_df.agg(
-        *[F.min(F.col(src).cast(exact)).alias(f"_min_{src}") for _, src, _ in components],
-        *[F.max(F.col(src).cast(exact)).alias(f"_max_{src}") for _, src, _ in components],
+    whole = Window.partitionBy()
+    joined = scorecard_df.select(
+        "*",
+        *[F.min(F.col(src).cast(exact)).over(whole).alias(f"_min_{src}") for _, src, _ in components],
+        *[F.max(F.col(src).cast(exact)).over(whole).alias(f"_max_{src}") for _, src, _ in components],
     )
-    joined = scorecard_df.crossJoin(F.broadcast(bounds))
 
     def scaled(src: str) -> Column:
         lo, hi = F.col(f"_min_{src}"), F.col(f"_max_{src}")

@@ -64,7 +64,7 @@ def reconcile_mart_totals_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 def reconcile_score_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = enriched_complaints(spark, data_dir)
-    scorecard = marts.company_risk(star.fct_complaints(enriched), star.dim_company(enriched))
+    scorecard = marts.company_risk_from_complaints(enriched)
     return quality.reconcile_score_rows(scorecard, marts.company_risk_score(scorecard))
 
 

@@ -16,7 +16,7 @@ def executive_overview_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_concentration_table(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     enriched = enriched_complaints(spark, data_dir)
-    scores = marts.company_risk_score(marts.company_risk(star.fct_complaints(enriched), star.dim_company(enriched)))
+    scores = marts.company_risk_score(marts.company_risk_from_complaints(enriched))
     return reports.company_concentration(scores, top)
 
 

@@ -90,8 +90,7 @@ def fct_complaints_table(spark: SparkSession, data_dir: str, out_root: str | Non
 
 
 def company_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_complaints(spark, data_dir)
-    return marts.company_risk(star.fct_complaints(enriched), star.dim_company(enriched))
+    return marts.company_risk_from_complaints(enriched_complaints(spark, data_dir))
 
 
 def product_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:

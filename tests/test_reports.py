@@ -94,7 +94,7 @@ def test_company_concentration_prefix_shares(spark, sf):
 
 
 def test_spikes_on_a_made_up_series(spark):
-    # made-up daily counts: a steady company with one burst, and a company too new to judge
+    # made-up daily counts: a steady company with one burst, and a company with too little history
     start = dt.date(2025, 1, 1)
     rows = []
     for i in range(60):

@@ -103,3 +103,12 @@ def test_fact_keys_exist_in_dimensions(star_schema):
         ("submission_channel_key", star.dim_submission_channel(enriched)),
     ]:
         assert quality.check_relationship(fact, key, dim, key).count() == 0
+
+
+def test_single_pass_company_scorecard_equals_dimension_join(spark, data_root):
+    from riskloom.plans.warehouse import enriched_complaints
+
+    enriched = enriched_complaints(spark, f"{data_root}/odd")
+    joined = marts.company_risk(star.fct_complaints(enriched), star.dim_company(enriched))
+    fused = marts.company_risk_from_complaints(enriched).select(*joined.columns)
+    assert joined.exceptAll(fused).count() == 0 and fused.exceptAll(joined).count() == 0
