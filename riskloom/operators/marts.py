@@ -111,6 +111,54 @@ def company_risk_from_complaints(enriched: DataFrame) -> DataFrame:
     return _finish_measures(aggregated, "company_rank", ["company_key", "company_name"], list(spreads))
 
 
+def _variant_scorecard(
+    keyed: DataFrame, key: str, names: dict[str, str], spreads: Mapping[str, str], rank_name: str
+) -> DataFrame:
+    """Scorecard whose key has several spellings: the spellings are gathered with
+    the measures (a handful per key) and exploded afterwards, so each spelling
+    carries all of its key's rows, as a join with the dimension would give."""
+    variants = F.collect_set(F.struct(*[F.col(src).alias(out) for out, src in names.items()])).alias("_variants")
+    aggregated = keyed.groupBy(key).agg(variants, *_base_measures(), *[_distinct(src, out) for out, src in spreads.items()])
+    exploded = aggregated.select("*", F.explode("_variants").alias("_v")).select(
+        key, *[F.col(f"_v.{out}").alias(out) for out in names], *[c for c in aggregated.columns if c not in (key, "_variants")]
+    )
+    return _finish_measures(exploded, rank_name, [key, *names], list(spreads))
+
+
+def _keyed_complaints(enriched: DataFrame) -> DataFrame:
+    from riskloom.operators import star
+
+    return enriched.select(
+        "*",
+        star.company_key().alias("company_key"),
+        star.product_key().alias("product_key"),
+        star.issue_key().alias("issue_key"),
+        star.geography_key().alias("geography_key"),
+        F.coalesce(F.col("state"), F.lit(star.UNKNOWN)).alias("_state_code"),
+    )
+
+
+def product_risk_from_complaints(enriched: DataFrame) -> DataFrame:
+    """Product scorecard from enriched complaints in one aggregation."""
+    keyed = _keyed_complaints(enriched).filter(F.col("product").isNotNull())
+    spreads = {"distinct_companies": "company_key", "distinct_issues": "issue_key", "distinct_states": "geography_key"}
+    return _variant_scorecard(keyed, "product_key", {"product_name": "product", "sub_product_name": "sub_product"}, spreads, "product_rank")
+
+
+def issue_risk_from_complaints(enriched: DataFrame) -> DataFrame:
+    """Issue scorecard from enriched complaints in one aggregation."""
+    keyed = _keyed_complaints(enriched).filter(F.col("issue").isNotNull())
+    spreads = {"distinct_companies": "company_key", "distinct_products": "product_key", "distinct_states": "geography_key"}
+    return _variant_scorecard(keyed, "issue_key", {"issue_name": "issue", "sub_issue_name": "sub_issue"}, spreads, "issue_rank")
+
+
+def geography_risk_from_complaints(enriched: DataFrame) -> DataFrame:
+    """State scorecard from enriched complaints in one aggregation."""
+    keyed = _keyed_complaints(enriched)
+    spreads = {"distinct_companies": "company_key", "distinct_products": "product_key", "distinct_issues": "issue_key"}
+    return _variant_scorecard(keyed, "geography_key", {"state_code": "_state_code"}, spreads, "state_rank")
+
+
 def product_risk(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Product scorecard, one row per (product, sub-product) spelling."""
     spreads = {"distinct_companies": "company_key", "distinct_issues": "issue_key", "distinct_states": "geography_key"}

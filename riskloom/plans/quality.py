@@ -49,10 +49,10 @@ def _marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, Dat
     enriched = enriched_complaints(spark, data_dir)
     fact = star.fct_complaints(enriched)
     return fact, {
-        "company": marts.company_risk(fact, star.dim_company(enriched)),
-        "product": marts.product_risk(fact, star.dim_product(enriched)),
-        "issue": marts.issue_risk(fact, star.dim_issue(enriched)),
-        "geography": marts.geography_risk(fact, star.dim_geography(enriched)),
+        "company": marts.company_risk_from_complaints(enriched),
+        "product": marts.product_risk_from_complaints(enriched),
+        "issue": marts.issue_risk_from_complaints(enriched),
+        "geography": marts.geography_risk_from_complaints(enriched),
         "monthly": marts.monthly_trend(fact),
     }
 

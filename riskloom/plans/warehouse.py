@@ -94,18 +94,15 @@ def company_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_complaints(spark, data_dir)
-    return marts.product_risk(star.fct_complaints(enriched), star.dim_product(enriched))
+    return marts.product_risk_from_complaints(enriched_complaints(spark, data_dir))
 
 
 def issue_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_complaints(spark, data_dir)
-    return marts.issue_risk(star.fct_complaints(enriched), star.dim_issue(enriched))
+    return marts.issue_risk_from_complaints(enriched_complaints(spark, data_dir))
 
 
 def geography_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_complaints(spark, data_dir)
-    return marts.geography_risk(star.fct_complaints(enriched), star.dim_geography(enriched))
+    return marts.geography_risk_from_complaints(enriched_complaints(spark, data_dir))
 
 
 def monthly_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,3 +112,13 @@ def test_single_pass_company_scorecard_equals_dimension_join(spark, data_root):
     joined = marts.company_risk(star.fct_complaints(enriched), star.dim_company(enriched))
     fused = marts.company_risk_from_complaints(enriched).select(*joined.columns)
     assert joined.exceptAll(fused).count() == 0 and fused.exceptAll(joined).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["product", "issue", "geography"])
+def test_single_pass_variant_scorecards_equal_dimension_joins(spark, data_root, kind):
+    from riskloom.plans.warehouse import enriched_complaints
+
+    enriched = enriched_complaints(spark, f"{data_root}/odd")
+    joined = getattr(marts, f"{kind}_risk")(star.fct_complaints(enriched), getattr(star, f"dim_{kind}")(enriched))
+    fused = getattr(marts, f"{kind}_risk_from_complaints")(enriched).select(*joined.columns)
+    assert joined.exceptAll(fused).count() == 0 and fused.exceptAll(joined).count() == 0
