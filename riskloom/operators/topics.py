@@ -128,12 +128,12 @@ class TopicModel:
         return matrix.mapInArrow(solve, DOC_WEIGHTS_SCHEMA)
 
     def save(self, path: str) -> None:
-        """Store the vocabulary and components as Parquet below ``path``."""
-        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
-        self.topic_terms().write.mode("overwrite").parquet(f"{path}/components")
+        """Store the vocabulary and components as Parquet below ``path`` (which must not exist yet)."""
+        self.vocabulary.write.mode("errorifexists").parquet(f"{path}/vocabulary")
+        self.topic_terms().write.mode("errorifexists").parquet(f"{path}/components")
         spark = self.vocabulary.sparkSession
         meta = json.dumps({"n_docs": self.n_docs, "k": self.k, "losses": self.losses})
-        spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+        spark.createDataFrame([(meta,)], "meta string").write.mode("errorifexists").json(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:

@@ -189,9 +189,11 @@ def build_text_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_topic_summary(features: DataFrame, root: str) -> DataFrame:
-    """Write the per-topic summary as a headered CSV below ``root`` and return it."""
+    """Publish the per-topic summary as a headered CSV file (table ``topic_summary``) and return it."""
+    from riskloom.sources.publish import publish
+
     summary = topics.topic_summary(features)
-    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{root}/topic_summary")
+    publish(summary.coalesce(1), root, "topic_summary", fmt="csv")
     return summary
 
 

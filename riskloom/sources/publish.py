@@ -61,11 +61,12 @@ def publish(
     name: str,
     audit: Callable[[DataFrame], None] | None = None,
     partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Write ``df`` as a new version of ``name``, audit it, then commit it.
 
     ``audit`` receives the written data and raises to reject it.  Returns the
-    committed table as read back.
+    committed table as read back.  ``fmt`` is ``parquet`` or ``csv`` (headered).
     """
     spark = df.sparkSession
     version = f"v{time.strftime('%Y%m%d%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
@@ -79,8 +80,12 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
-        writer.parquet(path)
-        written = spark.read.parquet(path)
+        if fmt == "csv":
+            writer.option("header", True).option("escape", '"').csv(path)
+            written = spark.read.schema(df.schema).option("header", True).option("escape", '"').csv(path)
+        else:
+            writer.parquet(path)
+            written = spark.read.parquet(path)
         if audit is not None:
             audit(written)
     except Exception:
@@ -96,3 +101,12 @@ def publish(
 def write_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish without an audit and return the table as read back."""
     return publish(df, root, name, None, partition_by)
+
+
+def published_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the tables below ``root`` that have a committed version."""
+    fs, base, _ = _fs(spark, root)
+    if not fs.exists(base):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()]
+    return sorted(n for n in names if _committed_versions(spark, f"{root.rstrip('/')}/{n}"))

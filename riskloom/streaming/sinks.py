@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from riskloom.sources.publish import current_version_path, publish
+from riskloom.sources.publish import current_version_path, publish, published_names, read_published
 
 
 class KeyedMergeSink:
@@ -49,13 +49,26 @@ class KeyedMergeSink:
 
 
 class BatchFileSink:
-    """``foreachBatch`` target writing each batch's rows to ``root/name/batch=<id>``.
+    """``foreachBatch`` target storing each batch's rows as table ``batch=<id>`` below ``root/name``.
 
-    A replayed batch overwrites its own folder, so every batch is stored once.
+    A replayed batch commits a newer version of its own table; readers take
+    the newest committed version per batch, so every batch counts once.
     """
 
     def __init__(self, root: str, name: str, prepare: Callable[[DataFrame], DataFrame]) -> None:
         self.root, self.name, self.prepare = root, name, prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.prepare(batch).write.mode("overwrite").parquet(f"{self.root}/{self.name}/batch={batch_id}")
+        publish(self.prepare(batch), f"{self.root}/{self.name}", f"batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Union of the newest committed version of every stored batch (None when there is none)."""
+    folder = f"{root}/{name}"
+    parts = [read_published(spark, folder, b) for b in published_names(spark, folder)]
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

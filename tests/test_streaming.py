@@ -8,6 +8,7 @@ from riskloom.operators.text import urgency_columns
 from riskloom.schema import FEED_COLUMNS
 from riskloom.sources.publish import read_published
 from riskloom.streaming import jobs
+from riskloom.streaming.sinks import read_batches
 
 
 def _split_feed(spark, data_root, folder, parts=6):
@@ -45,7 +46,7 @@ def test_upsert_stream_survives_restart_and_equals_one_shot(spark, data_root, tm
         F.count_distinct("published_at").alias("version_count")
     )
     assert got.select("complaint_id", "version_count").exceptAll(versions).count() == 0
-    rejected = spark.read.parquet(f"{root}/complaints_rejected").agg(F.sum("rejected_rows")).first()[0]
+    rejected = read_batches(spark, root, "complaints_rejected").agg(F.sum("rejected_rows")).first()[0]
     assert rejected == feed.filter(F.coalesce(strip_ws("complaint_id"), F.lit("")) == "").count()
 
 
