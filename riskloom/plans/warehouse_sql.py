@@ -182,7 +182,7 @@ comp AS (
     {c_n} AS c_n, {c_p} AS c_p, {c_i} AS c_i, {c_s} AS c_s, {c_u} AS c_u
   FROM sc CROSS JOIN b),
 scored AS (SELECT *, round(0.45 * c_n + 0.15 * c_p + 0.20 * c_i + 0.10 * c_s + 0.10 * c_u, 2) AS rs FROM comp)
-SELECT company_key, company_name, complaint_count, complaint_share_pct, timely_responses, untimely_responses,
+@@SPLIT@@SELECT company_key, company_name, complaint_count, complaint_share_pct, timely_responses, untimely_responses,
   timely_response_pct, untimely_response_pct, distinct_products, distinct_issues, distinct_states, company_rank,
   CAST(round(c_n, 2) AS DOUBLE) AS complaint_volume_score, CAST(round(c_p, 2) AS DOUBLE) AS product_exposure_score,
   CAST(round(c_i, 2) AS DOUBLE) AS issue_exposure_score, CAST(round(c_s, 2) AS DOUBLE) AS geography_exposure_score,
@@ -195,7 +195,7 @@ def _component(x: str, lo: str, hi: str) -> str:
     return f"CASE WHEN {hi} = {lo} THEN CAST(0 AS DECIMAL(28,10)) ELSE CAST(100.0 * ({x} - {lo}) / ({hi} - {lo}) AS DECIMAL(28,10)) END"
 
 
-RISK_SCORE_SQL = "WITH " + WAREHOUSE_CTES + _SCORES.format(
+_SCORE_PARTS = "WITH " + WAREHOUSE_CTES + _SCORES.format(
     scorecard=COMPANY_SCORECARD_SQL[len("WITH " + WAREHOUSE_CTES) + 1 :],
     c_n=_component("complaint_count", "lo_n", "hi_n"),
     c_p=_component("distinct_products", "lo_p", "hi_p"),
@@ -203,6 +203,8 @@ RISK_SCORE_SQL = "WITH " + WAREHOUSE_CTES + _SCORES.format(
     c_s=_component("distinct_states", "lo_s", "hi_s"),
     c_u=_component("untimely_response_pct", "lo_u", "hi_u"),
 )
+_SCORE_CTES, _SCORE_SELECT = _SCORE_PARTS.split("@@SPLIT@@")
+RISK_SCORE_SQL = _SCORE_CTES + _SCORE_SELECT
 
 DIM_COMPANY_SQL = _with("SELECT * FROM dim_company")
 DIM_PRODUCT_SQL = _with("SELECT * FROM dim_product")
@@ -217,8 +219,9 @@ DIM_DATE_SQL = _with(
   CAST(isodow(d) AS INTEGER) AS day_of_week_number, isodow(d) >= 6 AS is_weekend
 FROM (SELECT CAST(unnest(generate_series(min(received_date), max(received_date), INTERVAL 1 DAY)) AS DATE) AS d FROM enr)"""
 )
-CURRENT_COMPLAINTS_SQL = _with("SELECT * FROM cur")
-NONBLANK_IDS_SQL = _with("SELECT * FROM nonblank")
+NAIVE_PUBLISHED = "make_timestamp(epoch_us(published_at)) AS published_at"
+CURRENT_COMPLAINTS_SQL = _with(f"SELECT * REPLACE ({NAIVE_PUBLISHED}) FROM cur")
+NONBLANK_IDS_SQL = _with(f"SELECT * REPLACE ({NAIVE_PUBLISHED}) FROM nonblank")
 PRODUCT_MONTHLY_TREND_SQL = _with(
     """SELECT product, received_month, CAST(n AS BIGINT) AS complaint_count,
   CAST(lag(n) OVER w AS BIGINT) AS previous_month_complaints, CAST(n - lag(n) OVER w AS BIGINT) AS month_over_month_change,
@@ -255,8 +258,62 @@ FROM (SELECT product, issue, n, u, row_number() OVER (PARTITION BY product ORDER
             WHERE product IS NOT NULL AND issue IS NOT NULL GROUP BY ALL))
 WHERE r <= 3""".format(share=pct("n", "pn"), rate=pct("u", "n"))
 )
-FILTER_COMPLETE_MONTHS_SQL = f"""SELECT *, {day('date_received')} AS received_date FROM complaint_feed
+FILTER_COMPLETE_MONTHS_SQL = f"""SELECT * REPLACE (make_timestamp(epoch_us(published_at)) AS published_at), {day('date_received')} AS received_date FROM complaint_feed
 WHERE {day('date_received')} >= DATE '2025-01-01' AND {day('date_received')} < DATE '2026-01-01'"""
-LATEST_SNAPSHOT_ROWS_SQL = r"""SELECT f.* FROM complaint_feed f
+LATEST_SNAPSHOT_ROWS_SQL = r"""SELECT f.* REPLACE (make_timestamp(epoch_us(f.published_at)) AS published_at) FROM complaint_feed f
 JOIN (SELECT file_name FROM snapshot_files WHERE regexp_full_match(file_name, 'complaints_[0-9]{8}_[0-9]{6}\.csv')
       ORDER BY modified_at DESC, file_name DESC LIMIT 1) s ON f.source_file = s.file_name"""
+
+
+def _instant(x: str) -> str:
+    """The instant a raw date names, as a naive UTC timestamp."""
+    s_ = strip(x)
+    offset = f"try_strptime({s_}, '%Y-%m-%dT%H:%M:%S%z')"
+    return (
+        f"(CASE WHEN {day(x)} IS NULL THEN NULL "
+        f"WHEN regexp_full_match({s_}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN make_timestamp(epoch_us({offset})) ELSE CAST({day(x)} AS TIMESTAMP) END)"
+    )
+
+
+STAGED_COMPLAINTS_SQL = _with(
+    f"""SELECT s.complaint_id, s.product, s.sub_product, s.issue, s.sub_issue, s.company, s.state, s.zip_code,
+  s.submitted_via, s.company_response, s.company_public_response, s.complaint_narrative, s.tags, s.has_narrative,
+  s.is_timely_response, {_instant('c.date_received')} AS received_at, {_instant('c.date_sent_to_company')} AS sent_to_company_at,
+  s.source_file, make_timestamp(epoch_us(s.published_at)) AS published_at
+FROM stg s JOIN cur c ON s.complaint_id = c.complaint_id"""
+)
+
+SAMPLE_SQL = _with(
+    """SELECT complaint_id, md5('42:' || complaint_id) AS sample_key FROM cur
+QUALIFY row_number() OVER (ORDER BY md5('42:' || complaint_id), complaint_id)
+  <= (SELECT CASE WHEN count(*) >= 100000 THEN 50000 ELSE greatest(count(*) // 2, 1) END FROM cur)"""
+)
+
+TREND_LAG_CONTINUITY_SQL = _with(
+    f""", tr AS ({_TREND})
+SELECT month_start_date, month_position, previous_month_complaints FROM (
+  SELECT month_start_date, CAST(row_number() OVER (ORDER BY month_start_date) AS BIGINT) AS month_position, previous_month_complaints FROM tr)
+WHERE (month_position = 1 AND previous_month_complaints IS NOT NULL) OR (month_position > 1 AND previous_month_complaints IS NULL)"""
+).replace("WITH \n", "WITH ").replace(WAREHOUSE_CTES + "\n, tr", WAREHOUSE_CTES + ", tr")
+
+EXECUTIVE_OVERVIEW_SQL = "WITH " + WAREHOUSE_CTES + f""", tr AS ({_TREND}),
+t AS (SELECT count(*) AS n, count(DISTINCT company_key) AS c, sum(timely_response_flag) AS ti,
+        sum(untimely_response_flag) AS un, sum(narrative_flag) AS na FROM fact),
+d AS (SELECT datediff('day', min(received_date), max(received_date)) + 1 AS days FROM enr),
+latest AS (SELECT * FROM tr ORDER BY month_start_date DESC LIMIT 1),
+tp AS (SELECT product FROM enr WHERE product IS NOT NULL GROUP BY product ORDER BY count(*) DESC, product LIMIT 1),
+tis AS (SELECT issue FROM enr WHERE issue IS NOT NULL GROUP BY issue ORDER BY count(*) DESC, issue LIMIT 1)
+SELECT CAST(n AS BIGINT) AS total_complaints, CAST(c AS BIGINT) AS companies, {pct('ti', 'n')} AS timely_rate_pct,
+  {pct('un', 'n')} AS untimely_rate_pct, {pct('na', 'n')} AS narrative_rate_pct, {pct('n', 'days', scale=1)} AS avg_per_day,
+  latest.month_start_date AS latest_month, latest.complaint_count AS latest_month_complaints,
+  latest.previous_month_complaints, latest.month_over_month_growth_pct, tp.product AS top_product, tis.issue AS top_issue
+FROM t, d, latest, tp, tis"""
+
+CONCENTRATION_SQL = _SCORE_CTES + f""", scores AS ({_SCORE_SELECT}),
+top_ranked AS (SELECT *, row_number() OVER w AS pos, sum(complaint_count) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+             sum(complaint_count) OVER () AS tot
+           FROM scores WINDOW w AS (ORDER BY complaint_count DESC, company_name, company_key))
+SELECT CAST(pos AS INTEGER) AS position, company_key, company_name, complaint_count, complaint_share_pct, timely_response_pct,
+  risk_score, risk_tier, {pct('run', 'tot')} AS cumulative_share_pct
+FROM top_ranked WHERE pos <= 10"""
