@@ -317,3 +317,54 @@ top_ranked AS (SELECT *, row_number() OVER w AS pos, sum(complaint_count) OVER (
 SELECT CAST(pos AS INTEGER) AS position, company_key, company_name, complaint_count, complaint_share_pct, timely_response_pct,
   risk_score, risk_tier, {pct('run', 'tot')} AS cumulative_share_pct
 FROM top_ranked WHERE pos <= 10"""
+
+
+_INSTANTS = f"""{_instant('c.date_received')} AS received_at, {_instant('c.date_sent_to_company')} AS sent_to_company_at"""
+
+ENRICHED_SQL = _with(
+    f"""SELECT e.* REPLACE (make_timestamp(epoch_us(e.published_at)) AS published_at), {_INSTANTS}
+FROM enr e JOIN cur c ON e.complaint_id = c.complaint_id"""
+)
+
+FACT_SQL = _with(
+    f"""SELECT f.* REPLACE (make_timestamp(epoch_us(f.published_at)) AS published_at), {_INSTANTS}
+FROM fact f JOIN cur c ON f.complaint_id = c.complaint_id"""
+)
+
+_WINDOW = f"""pop AS (SELECT complaint_id, {day('date_received')} AS d FROM cur
+             WHERE {day('date_received')} >= DATE '2025-01-01' AND {day('date_received')} < DATE '2026-01-01'),
+size AS (SELECT CASE WHEN count(*) >= 100000 THEN 50000 ELSE greatest(count(*) // 2, 1) END AS n FROM pop),
+smp AS (SELECT * FROM pop QUALIFY row_number() OVER (ORDER BY md5('42:' || complaint_id), complaint_id) <= (SELECT n FROM size))"""
+
+PERIOD_DISTRIBUTION_SQL = "WITH " + WAREHOUSE_CTES + ", " + _WINDOW + f""",
+months AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS m),
+pc AS (SELECT CAST(date_trunc('month', d) AS DATE) AS m, count(*) AS n FROM pop GROUP BY 1),
+sc AS (SELECT CAST(date_trunc('month', d) AS DATE) AS m, count(*) AS n FROM smp GROUP BY 1),
+j AS (SELECT months.m, coalesce(pc.n, 0) AS pn, coalesce(sc.n, 0) AS sn FROM months LEFT JOIN pc ON pc.m = months.m LEFT JOIN sc ON sc.m = months.m)
+SELECT m AS month_start, CAST(pn AS BIGINT) AS population_count, coalesce({pct('pn', 'sum(pn) OVER ()')}, 0.0) AS population_pct,
+  CAST(sn AS BIGINT) AS sample_count, coalesce({pct('sn', 'sum(sn) OVER ()')}, 0.0) AS sample_pct
+FROM j"""
+
+EXTRACT_AUDIT_SQL = "WITH " + WAREHOUSE_CTES + ", " + _WINDOW + """
+SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT complaint_id) AS BIGINT) AS unique_ids,
+  CAST(count(*) - count(DISTINCT complaint_id) AS BIGINT) AS duplicate_ids, min(d) AS earliest_received, max(d) AS latest_received,
+  CAST(count(DISTINCT date_trunc('month', d)) AS BIGINT) AS months_covered,
+  count(*) = (SELECT n FROM size) AND count(DISTINCT complaint_id) = (SELECT n FROM size) AND count(DISTINCT date_trunc('month', d)) = 12 AS passed
+FROM smp"""
+
+RECONCILE_MARTS_SQL = _with(
+    """, covered AS (
+  SELECT 'company' AS mart, count(*) FILTER (WHERE company_key IS NOT NULL) AS fact_rows,
+         (SELECT count(*) FROM fact f JOIN dim_company d USING (company_key)) AS mart_total FROM fact
+  UNION ALL SELECT 'product', count(*) FILTER (WHERE product_key IS NOT NULL),
+         (SELECT count(*) FROM fact f JOIN dim_product d USING (product_key)) FROM fact
+  UNION ALL SELECT 'issue', count(*) FILTER (WHERE issue_key IS NOT NULL),
+         (SELECT count(*) FROM fact f JOIN dim_issue d USING (issue_key)) FROM fact
+  UNION ALL SELECT 'geography', count(*), (SELECT count(*) FROM fact f JOIN dim_geography d USING (geography_key)) FROM fact
+  UNION ALL SELECT 'monthly', count(*), count(*) FROM fact)
+SELECT mart, CAST(fact_rows AS BIGINT) AS fact_rows, CAST(mart_total AS BIGINT) AS mart_total FROM covered WHERE fact_rows <> mart_total"""
+).replace(WAREHOUSE_CTES + "\n, covered", WAREHOUSE_CTES + ", covered")
+
+RECONCILE_SCORE_ROWS_SQL = _SCORE_CTES + f""", scores AS ({_SCORE_SELECT})
+SELECT CAST(a AS BIGINT) AS scorecard_rows, CAST(b AS BIGINT) AS score_rows
+FROM (SELECT count(*) AS a FROM sc), (SELECT count(*) AS b FROM scores) WHERE a <> b"""
