@@ -232,6 +232,7 @@ def fit_topics(
         h = nnls_rows(wtx.T, wtw, inner_iters * 2, start=h.T).T
         if len(losses) > 1 and abs(losses[-2] - losses[-1]) <= tol * max(losses[0], 1e-12):
             break
+    matrix.unpersist()
     return TopicModel(vocabulary, h, int(n_docs), losses)
 
 

@@ -68,6 +68,8 @@ def build_warehouse_models(spark: SparkSession, data_dir: str, root: str, loaded
     t["mart_complaint_text"] = write_table(
         marts.complaint_text_mart(t["stg_text_features"], fact), root, "mart_complaint_text"
     )
+    run.release()
+    current.unpersist()
     return t
 
 

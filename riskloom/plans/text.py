@@ -68,6 +68,12 @@ class TextFeatureRun:
     keywords: DataFrame
     doc_weights: DataFrame
     weights: DataFrame
+    cached: list
+
+    def release(self) -> None:
+        """Drop the intermediate results kept for this run, once its outputs are stored."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def text_features(
@@ -84,7 +90,8 @@ def text_features(
     Topic names default to each topic's keywords, since topic IDs of a new
     fit carry no fixed meaning.  Documents without vocabulary terms get topic 0.
     """
-    docs = topics.cut_lineage(scored_documents(current, lexicon))
+    scored = scored_documents(current, lexicon)
+    docs = topics.cut_lineage(scored)
     vocabulary, weights = text.tfidf(docs.select("complaint_id", "cleaned"), stop_words)
     vocabulary = topics.cut_lineage(vocabulary)
     weights = topics.cut_lineage(weights)
@@ -120,7 +127,7 @@ def text_features(
             "narrative_word_count",
         )
     )
-    return TextFeatureRun(features, model, keywords, doc_weights, weights)
+    return TextFeatureRun(features, model, keywords, doc_weights, weights, [docs, vocabulary, weights])
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
