@@ -11,6 +11,8 @@ start from Parquet instead of recomputing the lineage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,7 +138,11 @@ def build_star(enriched: DataFrame, root: str) -> dict[str, DataFrame]:
         "dim_submission_channel": star.dim_submission_channel(enriched),
         "dim_date": star.dim_date(enriched),
     }
-    stored = {name: write_table(df, root, name) for name, df in tables.items()}
+    # The dimensions are small, independent jobs: submit them together so
+    # their tasks share the executors instead of queueing one job at a time.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(write_table, df, root, name) for name, df in tables.items()}
+        stored = {name: f.result() for name, f in futures.items()}
     stored["fct_complaints"] = write_table(star.fct_complaints(enriched), root, "fct_complaints", ["received_month"]).select(
         *star.FACT_COLUMNS
     )
