@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import marts, quality, reports, star
+from riskloom.operators import marts, quality, reports
 from riskloom.operators.staging import enrich_complaints, stage_complaints, stage_text_features
 from riskloom.plans.text import text_features, write_topic_summary
 from riskloom.plans.warehouse import build_star, current_complaints_table

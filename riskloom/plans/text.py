@@ -288,7 +288,3 @@ def load_text_features(landed: DataFrame, root: str, loaded_at: str) -> DataFram
     typed = coerce_feature_types(landed, loaded_at)
     require_feature_audit(typed)
     return publish(typed, root, "text_features_loaded", audit=require_feature_audit)
-
-
-def landed_feature_columns() -> list[str]:
-    return list(FEATURE_COLUMNS)

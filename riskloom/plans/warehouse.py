@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.operators import marts, star
 from riskloom.operators.extract import current_complaints, drop_blank_ids

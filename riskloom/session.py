@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are written for.  Adaptive execution coalesces small
@@ -43,24 +41,3 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/riskloom"
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    Jobs cut long lineages by writing here.  The setting must name storage
-    every executor can reach, so it is read from the session and never
-    invented by library code.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running this job"
-        )
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, never reused folder below the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"

@@ -3,7 +3,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.operators import text, topics
 from riskloom.plans.warehouse import current_complaints_table
