@@ -57,18 +57,20 @@ def drop_blank_ids(df: DataFrame, key: str = "complaint_id") -> DataFrame:
     return df.withColumn(key, strip_ws(key)).filter(F.col(key) != F.lit(""))
 
 
-def latest_per_key(df: DataFrame, key: str = "complaint_id", order_col: str = "published_at") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str = "complaint_id", order_col: str = "published_at", wide: Iterable[str] = ("complaint_what_happened",)) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_col``.
 
-    Implemented as ``max(struct(order_col, other columns...))`` per key, a
-    single aggregation with map-side partial aggregation.  Ties on
-    ``order_col`` resolve to the greatest remaining row, so the choice never
-    depends on row order or partitioning, and identical copies collapse.
+    A single aggregation with map-side partial aggregation.  Ties resolve to the
+    greatest remaining row, so the choice never depends on row order or partitioning,
+    and identical copies collapse.  ``wide`` columns are compared last and aggregated
+    apart from the others: a job that does not use them neither reads nor shuffles them.
     """
-    others = [c for c in df.columns if c not in (key, order_col)]
-    latest = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_latest")
-    return df.groupBy(key).agg(latest).select(
-        *[F.col(key) if c == key else F.col(f"_latest.{c}").alias(c) for c in df.columns]
+    wide = [c for c in wide if c in df.columns]
+    narrow = [c for c in df.columns if c not in (key, order_col, *wide)]
+    latest = F.max(F.struct(order_col, *narrow)).alias("_latest")
+    texts = [F.max_by(c, F.struct(order_col, *narrow, c)).alias(c) for c in wide]
+    return df.groupBy(key).agg(latest, *texts).select(
+        *[F.col(c) if c == key or c in wide else F.col(f"_latest.{c}").alias(c) for c in df.columns]
     )
 
 

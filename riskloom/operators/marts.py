@@ -10,6 +10,7 @@ one row per company, product, issue, state or month.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -300,21 +301,26 @@ def company_product_risk(fact: DataFrame, dim_company: DataFrame) -> DataFrame:
         .agg(*_base_measures())
         .join(dim_company, "company_key", "inner")
     )
-    whole = Window.partitionBy()
+    # There are many pairs but few different counts: rank the counts and join the ranks back.
+    volumes = pairs.groupBy("complaint_count").agg(F.count(F.lit(1)).alias("_pairs"))
+    ranked = volumes.select(
+        F.col("complaint_count").alias("_count"),
+        F.dense_rank().over(Window.orderBy(F.col("complaint_count").desc())).cast("long").alias("pair_rank"),
+        F.sum(F.col("complaint_count") * F.col("_pairs")).over(Window.partitionBy()).alias("_total"),
+    )
     per_company = Window.partitionBy("company_key")
-    by_volume = Window.orderBy(F.col("complaint_count").desc())
-    return pairs.select(
+    return pairs.join(ranked, F.col("complaint_count") == F.col("_count")).select(
         "company_key",
         "product_key",
         "company_name",
         "complaint_count",
-        ratio_pct("complaint_count", F.sum("complaint_count").over(whole)).alias("complaint_share_pct"),
+        ratio_pct("complaint_count", "_total").alias("complaint_share_pct"),
         "timely_responses",
         "untimely_responses",
         ratio_pct("timely_responses", "complaint_count").alias("timely_response_pct"),
         ratio_pct("untimely_responses", "complaint_count").alias("untimely_response_pct"),
         ratio_pct("complaint_count", F.sum("complaint_count").over(per_company)).alias("share_of_company_pct"),
-        F.dense_rank().over(by_volume).cast("long").alias("pair_rank"),
+        "pair_rank",
     )
 
 
@@ -335,6 +341,49 @@ def product_monthly_trend(enriched: DataFrame) -> DataFrame:
     )
 
 
+def issue_monthly_trend(enriched: DataFrame) -> DataFrame:
+    """Per issue (exact text) and month: volume, change and growth against the issue's previous observed month."""
+    monthly = enriched.filter(F.col("issue").isNotNull()).groupBy("issue", "received_month").agg(F.count(F.lit(1)).alias("complaint_count"))
+    return monthly.select("issue", "received_month", "complaint_count", *_lagged_growth(monthly, "received_month", ["issue"]))
+
+
+def highest_risk_combinations(enriched: DataFrame, top: int = 20) -> DataFrame:
+    """The combinations of company, product, issue and state with the most untimely responses beyond the overall rate.
+
+    Every set of two or more of the four columns is grouped, all sets in one
+    aggregation.  A group's excess is its untimely responses minus what the
+    overall rate would give it; each set keeps its ``top`` groups with a positive
+    excess.  Excesses are compared exactly, as whole numbers times the row count.
+    """
+    columns = ["company", "product", "issue", "state"]
+    rows = enriched.filter(F.col("company").isNotNull() & F.col("product").isNotNull() & F.col("issue").isNotNull())
+    rows = rows.select(F.lower("company").alias("company"), "product", "issue", F.coalesce("state", F.lit("UNKNOWN")).alias("state"), "untimely_response_flag")
+    names = enriched.filter(F.col("company").isNotNull()).groupBy(F.lower("company").alias("company")).agg(F.min("company").alias("company_name"))
+    sets = [chosen for size in range(2, 5) for chosen in combinations(columns, size)]
+    choices = [F.struct(F.lit("+".join(chosen)).alias("dimensions"), *[(F.col(c) if c in chosen else F.lit(None).cast("string")).alias(c) for c in columns]) for chosen in sets]
+    measures = [F.count(F.lit(1)).alias("complaint_count"), F.sum("untimely_response_flag").cast("long").alias("untimely_responses")]
+    base = rows.groupBy(*columns).agg(*measures)
+    grouped = base.select(F.explode(F.array(*choices)).alias("set"), "complaint_count", "untimely_responses").select("set.*", "complaint_count", "untimely_responses")
+    grouped = grouped.groupBy("dimensions", *columns).agg(F.sum("complaint_count").alias("complaint_count"), F.sum("untimely_responses").alias("untimely_responses"))
+    total = base.agg(F.sum("complaint_count").alias("all_rows"), F.sum("untimely_responses").alias("all_untimely"))
+    exact = "decimal(38,0)"
+    excess = F.col("untimely_responses").cast(exact) * F.col("all_rows") - F.col("complaint_count").cast(exact) * F.col("all_untimely")
+    above = grouped.crossJoin(F.broadcast(total)).withColumn("excess", excess).filter("excess > 0").join(names, "company", "left")
+    best = Window.partitionBy("dimensions").orderBy(F.col("excess").desc(), "company_name", "product", "issue", "state")
+    return above.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= top).select(
+        "dimensions",
+        "position",
+        F.col("company_name").alias("company"),
+        "product",
+        "issue",
+        "state",
+        "complaint_count",
+        "untimely_responses",
+        ratio_pct("untimely_responses", "complaint_count").alias("untimely_response_pct"),
+        ratio_pct("excess", "all_rows", scale=1).alias("excess_untimely"),
+    )
+
+
 def year_over_year_growth(trend: DataFrame) -> DataFrame:
     """Each month's volume against the same calendar month a year earlier."""
     year_ago = trend.select(

@@ -110,14 +110,16 @@ FEATURE_TEXT_COLUMNS = ["company", "product", "state"]
 def coerce_feature_types(landed: DataFrame, loaded_at) -> DataFrame:
     """Type a landed text-feature file whose columns are all text.
 
-    Dates use the date rule; numbers are parsed leniently (``'3.0'`` is the
-    integer 3); anything unreadable becomes NULL, except ``urgency_flag``,
+    Dates use the date rule; whole numbers may end in ``.0`` (``'3.0'`` is the
+    integer 3); anything not written as a number becomes NULL, except ``urgency_flag``,
     which becomes 0.  ``loaded_at`` is stamped on every row.
     """
 
     def whole_number(c: str):
-        as_double = F.col(c).try_cast("double")
-        return F.when(as_double == F.floor(as_double), as_double.try_cast("int"))
+        return F.when(F.col(c).rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.col(c).try_cast("double").try_cast("int"))
+
+    def number(c: str):
+        return F.when(F.col(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), F.col(c).try_cast("double"))
 
     return landed.select(
         F.col("complaint_id"),
@@ -126,7 +128,7 @@ def coerce_feature_types(landed: DataFrame, loaded_at) -> DataFrame:
         F.col("company"),
         F.col("product"),
         F.col("state"),
-        F.col("sentiment_score").try_cast("double").alias("sentiment_score"),
+        number("sentiment_score").alias("sentiment_score"),
         F.col("sentiment_label"),
         whole_number("topic_id").alias("topic_id"),
         F.col("topic_name"),

@@ -78,7 +78,6 @@ def clean_text(c: Column | str, boilerplate: Sequence[str] = BOILERPLATE_WORDS)
         rf"(?U)http{_NS}+|www\.{_NS}+",
         rf"(?U){_NS}+@{_NS}+",
         r"(?U)\b[xX]{2,}\b",
-        rf"(?U)\b(?:xx{_S}*){{2,}}\b",
         r"(?U)\b\d+\b",
         r"(?U)[^a-z\s\x{1C}-\x{1F}]",
     ]
@@ -101,7 +100,7 @@ def narrative_word_counts(cleaned: DataFrame, min_chars: int = 20) -> DataFrame:
 
 
 def _phrase_pattern(phrases: Sequence[str]) -> str:
-    alternatives = "|".join(p.replace(" ", r"\x{20}") for p in phrases)
+    alternatives = "|".join(phrases)
     return r"(?<![\p{L}\p{N}_])(?:" + alternatives + r")(?![\p{L}\p{N}_])"
 
 
@@ -139,12 +138,9 @@ QUESTION_STEP, QUESTION_MAX = 0.18, 0.96
 NORMALIZATION_ALPHA = 15.0
 
 
-def checked_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast ``df`` after checking that it holds at most ``max_rows`` rows."""
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows; at most {max_rows} may be broadcast")
-    return F.broadcast(df)
+def broadcast_if_few(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Send ``df`` to every executor if it has at most ``rows`` rows; else Spark joins it as it sees fit."""
+    return F.broadcast(df) if df.count() <= rows else df
 
 
 def _sign(x: Column) -> Column:
@@ -162,13 +158,12 @@ def score_sentiment(
     text_col: str = "narrative",
     key: str = "complaint_id",
     contrast_word: str = "but",
-    max_lexicon_rows: int = 1_000_000,
 ) -> DataFrame:
     """Valence-aware sentiment score and label per narrative, from the uncleaned text.
 
     1. Tokens are exploded with their positions; each token and each
        two-word phrase (token and next token, zipped in place) is looked up in
-       the size-checked, broadcast lexicon, and only hits are kept.
+       the lexicon, and only hits are kept; a phrase replaces its single words.
     2. Over each narrative's hits, range-framed windows find the modifier
        ending exactly one, two and three tokens before a valence word and
        the first contrast word; each valence is adjusted with plain column
@@ -181,7 +176,7 @@ def score_sentiment(
     """
     lex = lexicon.select(F.lower("token").alias("_term"), F.col("kind"), F.col("valence").cast("double").alias("valence"))
     marker = lexicon.sparkSession.createDataFrame([(contrast_word, "contrast", None)], "_term string, kind string, valence double")
-    lex = checked_broadcast(lex.unionByName(marker), max_lexicon_rows, "sentiment lexicon")
+    lex = broadcast_if_few(lex.unionByName(marker))
     raw = F.col(text_col)
     mixed = raw.rlike(r"\p{Lu}") & raw.rlike(r"\p{Ll}")
     words = narratives.select(F.col(key), mixed.alias("_mixed"), F.regexp_extract_all(raw, F.lit(SENTIMENT_TOKEN), 0).alias("_w"))
@@ -202,8 +197,10 @@ def score_sentiment(
     pair_hits = tokens.join(lex.withColumnRenamed("_term", "_pair"), "_pair", "inner").select(
         key, (F.col("_pos") + 1).alias("end"), "kind", "valence", F.lit(False).alias("shouting")
     )
-    hits = single_hits.unionByName(pair_hits)
     ordered = Window.partitionBy(key).orderBy("end")
+    both = single_hits.withColumn("phrase", F.lit(False)).unionByName(pair_hits.withColumn("phrase", F.lit(True)))
+    in_phrase = F.max("phrase").over(ordered.rangeBetween(0, 1))
+    hits = both.withColumn("in_phrase", in_phrase).filter(F.col("phrase") | ~F.col("in_phrase")).drop("phrase", "in_phrase")
     modifier = F.when(F.col("kind").isin(*MODIFIER_KINDS), F.col("kind"))
     v = F.col("valence")
     shift = F.when(F.col("shouting"), F.lit(CAPS_STEP)).otherwise(F.lit(0.0))
@@ -239,16 +236,16 @@ def score_sentiment(
     )
 
 
-def document_terms(docs: DataFrame, stop_words: DataFrame, text_col: str = "cleaned", max_stop_words: int = 1_000_000) -> DataFrame:
+def document_terms(docs: DataFrame, stop_words: DataFrame, text_col: str = "cleaned") -> DataFrame:
     """(complaint_id, term) occurrences: unigrams and bigrams after stop-word removal.
 
     Tokens are runs of two or more word characters.  Tokens are exploded
-    with their positions, stop words removed with a broadcast anti join
-    (size-checked), and each bigram pairs a token with the next remaining
+    with their positions, stop words removed with an anti join, and each bigram pairs a token with the next remaining
     one (``lead`` over the document's tokens).  Documents arrive partitioned
     by ID, so neither the window nor the later per-document counts move rows.
     """
-    stop = checked_broadcast(stop_words.select(F.lower(F.col(stop_words.columns[0])).alias("_tok")).distinct(), max_stop_words, "stop words")
+    stop = stop_words.select(F.lower(F.col(stop_words.columns[0])).alias("_tok")).distinct()
+    stop = broadcast_if_few(stop)
     tokens = docs.select(
         "complaint_id", F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(r"(?U)\w\w+"), 0)).alias("_pos", "_tok")
     )

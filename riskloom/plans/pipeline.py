@@ -10,9 +10,10 @@ lost executor costs one stage, not the pipeline.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import marts, quality, reports
@@ -86,90 +87,66 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, build_warehouse_models(spark, data_dir, output_root(spark)))
 
 
-def _test_row(name: str, model: str, failures: DataFrame) -> DataFrame:
-    return failures.agg(
-        F.lit(name).alias("test"), F.lit(model).alias("model"), F.count(F.lit(1)).alias("failing_rows")
-    )
-
-
-#: Declared column tests: (kind, model, column or columns, argument).
-COLUMN_TESTS = [
-    ("not_null", "fct_complaints", ["complaint_id", "geography_key", "submission_channel_key", "received_date_key"], None),
-    ("unique", "fct_complaints", "complaint_id", None),
-    ("not_null", "dim_company", ["company_key", "company_name"], None),
-    ("unique", "dim_company", "company_key", None),
-    ("unique", "dim_product", "product_key", None),
-    ("unique", "dim_issue", "issue_key", None),
-    ("unique", "dim_geography", "geography_key", None),
-    ("unique", "dim_submission_channel", "submission_channel_key", None),
-    ("unique", "dim_date", "date_key", None),
-    ("relationship", "fct_complaints", "company_key", ("dim_company", "company_key")),
-    ("relationship", "fct_complaints", "product_key", ("dim_product", "product_key")),
-    ("relationship", "fct_complaints", "issue_key", ("dim_issue", "issue_key")),
-    ("relationship", "fct_complaints", "geography_key", ("dim_geography", "geography_key")),
-    ("relationship", "fct_complaints", "submission_channel_key", ("dim_submission_channel", "submission_channel_key")),
-    ("relationship", "fct_complaints", "received_date_key", ("dim_date", "date_key")),
-    ("not_null", "mart_company_risk_score", ["company_key", "risk_score", "risk_tier"], None),
-    ("unique", "mart_company_risk_score", "company_key", None),
-    ("accepted_values", "mart_company_risk_score", "risk_tier", ["High", "Medium", "Low"]),
-    ("not_null", "stg_text_features", ["complaint_id", "sentiment_score", "sentiment_label", "topic_id", "topic_name", "urgency_flag"], None),
-    ("unique", "stg_text_features", "complaint_id", None),
-    ("accepted_values", "stg_text_features", "sentiment_label", ["Positive", "Negative", "Neutral"]),
-    ("accepted_values", "stg_text_features", "urgency_flag", [0, 1]),
-    ("unique", "mart_complaint_text", "complaint_id", None),
-    ("relationship", "mart_complaint_text", "complaint_id", ("fct_complaints", "complaint_id")),
-]
-
-
-def warehouse_test_results(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per test: test name, model and failing row count (0 is a pass)."""
+#: Where a declared test's model is stored, if under another name.
+STORED_AS = {
+    "stage_complaints": "stg_complaints",
+    "enrich_complaints": "int_complaints_enriched",
+    "stage_text_features": "stg_text_features",
+    "complaint_text_mart": "mart_complaint_text",
+} | {name: f"mart_{name}" for name in ("company_risk", "product_risk", "issue_risk", "geography_risk", "monthly_trend", "company_risk_score")}
+
+
+def _failing_rows(test: Row, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows that break one declared test of any kind but ``not_null``."""
+    df, column = tables[test.model], test.column_name
+    if test.kind == "unique":
+        return quality.check_unique(df, column)
+    if test.kind == "relationship":
+        return quality.check_relationship(df, column, tables[test.parent_model], test.parent_column)
+    if test.kind == "accepted_values":
+        return quality.check_accepted_values(df, column, test.allowed_values)
+    if test.kind == "total":
+        covered = tables[test.parent_model].agg(F.count(test.parent_column).alias("covered"))
+        return df.agg(F.coalesce(F.sum(column), F.lit(0)).alias("total")).crossJoin(covered).filter("total <> covered")
+    if test.kind == "row_count":
+        return quality.reconcile_score_rows(tables[test.parent_model], df)
+    if test.kind == "first_null":
+        return quality.check_trend_lag_continuity(df)
+    raise ValueError(f"unknown kind of test: {test.kind}")
+
+
+def warehouse_test_results(tables: Mapping[str, DataFrame], declared: DataFrame) -> DataFrame:
+    """One row per declared test: its name, kind, model, column and failing row count (0 is a pass).
+
+    ``declared`` is the table ``warehouse_tests``, a few hundred rows; ``tables`` has every
+    model it names.  All not-null tests of a model share one aggregation; the other
+    tests are independent small jobs and run together.
+    """
+    tests = declared.orderBy("test_name").collect()
+    required: dict[str, list[str]] = {}
+    for test in tests:
+        if test.kind == "not_null":
+            required.setdefault(test.model, []).append(test.column_name)
+
+    def nulls(model: str) -> dict[tuple[str, str], int]:
+        counts = tables[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required[model]]).first()
+        return {(model, c): counts[c] for c in required[model]}
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        others = {test.test_name: pool.submit(_failing_rows(test, tables).count) for test in tests if test.kind != "not_null"}
+        missing = {key: count for part in pool.map(nulls, required) for key, count in part.items()}
     rows = []
-    for kind, model, column, arg in COLUMN_TESTS:
-        df = tables[model]
-        if kind == "not_null":
-            failures = quality.check_not_null(df, df.columns[0], column)
-            label = f"not_null({', '.join(column)})"
-        elif kind == "unique":
-            failures = quality.check_unique(df, column)
-            label = f"unique({column})"
-        elif kind == "relationship":
-            parent, field = arg
-            failures = quality.check_relationship(df, column, tables[parent], field)
-            label = f"relationship({column} -> {parent}.{field})"
-        else:
-            failures = quality.check_accepted_values(df, column, arg)
-            label = f"accepted_values({column})"
-        rows.append(_test_row(label, model, failures))
-    fact = tables["fct_complaints"]
-    mart_tables = {
-        "company": tables["mart_company_risk"],
-        "product": tables["mart_product_risk"],
-        "issue": tables["mart_issue_risk"],
-        "geography": tables["mart_geography_risk"],
-        "monthly": tables["mart_monthly_trend"],
-    }
-    reconciled = quality.reconcile_mart_totals(fact, mart_tables)
-    for name in mart_tables:
-        rows.append(_test_row(f"reconcile_totals({name})", f"mart_{name}", reconciled.filter(F.col("mart") == name)))
-    rows.append(
-        _test_row(
-            "reconcile_score_rows",
-            "mart_company_risk_score",
-            quality.reconcile_score_rows(tables["mart_company_risk"], tables["mart_company_risk_score"]),
-        )
-    )
-    rows.append(
-        _test_row("trend_lag_continuity", "mart_monthly_trend", quality.check_trend_lag_continuity(tables["mart_monthly_trend"]))
-    )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("test", "model", "failing_rows", (F.col("failing_rows") == 0).alias("passed"))
+    for test in tests:
+        failing = missing[test.model, test.column_name] if test.kind == "not_null" else others[test.test_name].result()
+        rows.append((test.test_name, test.kind, test.model, test.column_name, failing, failing == 0))
+    return declared.sparkSession.createDataFrame(rows, "test_name string, kind string, model string, column_name string, failing_rows long, passed boolean")
 
 
 def run_warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse, then run every declared test and reconciliation over it."""
-    return warehouse_test_results(build_warehouse_models(spark, data_dir, output_root(spark)))
+    """Build the warehouse, then run every test declared for it in the table ``warehouse_tests``."""
+    stored = build_warehouse_models(spark, data_dir, output_root(spark))
+    tables = {name: stored[place] for name, place in STORED_AS.items()} | stored | {"dedupe_complaints": current_complaints_table(spark, data_dir)}
+    return warehouse_test_results(tables, read_table(spark, data_dir, "warehouse_tests"))
 
 
 def load_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:

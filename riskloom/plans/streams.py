@@ -9,22 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.session import output_root
-from riskloom.sources.publish import read_published
+from riskloom.sources.publish import is_folder, read_published
 from riskloom.streaming import jobs
 
 COLUMN_ORDER_HITS = ["complaint_id", "page_id", "fetched_at", "hit_rank"]
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A streaming read of ``<data_dir>/<name>.parquet`` with the table's own schema."""
+    """A streaming read of ``<data_dir>/<name>.parquet`` with the table's own schema.
+
+    A stream reads folders.  A table stored as a folder of part files is streamed by
+    its own path, a table that is one file by its name within ``data_dir``.
+    """
     folder = data_dir.rstrip("/")
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    table = f"{folder}/{name}.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(table).schema).option("maxFilesPerTrigger", max_files)
+    if is_folder(spark, table):
+        return stream.parquet(table)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _run_folder(spark: SparkSession, job: str) -> str:
@@ -47,13 +49,13 @@ def urgent_complaint_alerts_table(spark: SparkSession, data_dir: str) -> DataFra
     root = _run_folder(spark, "urgent_alerts")
     stream = table_stream(spark, data_dir, "complaint_feed")
     jobs.run_to_completion(jobs.urgent_complaint_alerts_stream(stream, root, f"{root}/_checkpoint"))
-    return read_published(spark, root, jobs.ALERTS_TABLE)
+    return jobs.read_alerts(spark, root)
 
 
 def search_hits_stream_table(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_folder(spark, "search_hits")
     jobs.run_to_completion(jobs.search_hits_stream(table_stream(spark, data_dir, "search_pages"), root, f"{root}/_checkpoint"))
-    hits = read_published(spark, root, jobs.HITS_TABLE)
+    hits = jobs.read_latest_hits(spark, root)
     return hits.select(*COLUMN_ORDER_HITS, *[c for c in hits.columns if c not in COLUMN_ORDER_HITS]).withColumn(
         "hit_rank", F.col("hit_rank").cast("int")
     )

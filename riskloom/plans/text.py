@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import month_start, parse_day
@@ -33,25 +33,22 @@ FEATURE_COLUMNS = [
 ]
 
 
-def scored_documents(current: DataFrame, lexicon: DataFrame, min_chars: int = 20) -> DataFrame:
-    """Narratives whose cleaned text keeps at least ``min_chars`` characters, with
-    cleaned text, word count, sentiment and urgency.
+def cleaned_documents(narratives: DataFrame, *columns: str | Column, min_chars: int = 20) -> DataFrame:
+    """ID, cleaned text and the given columns of narratives that keep at least ``min_chars`` characters."""
+    cleaned = text.clean_text("narrative").alias("cleaned")
+    return narratives.select("complaint_id", cleaned, *columns).filter(F.length("cleaned") >= min_chars)
+
+
+def scored_documents(current: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Cleaned narratives with word count, sentiment and urgency.
 
     Cleaning and urgency are row-local; sentiment joins back on the complaint
     ID, and both sides keep the partitioning by ID of the current complaints.
     """
     narratives = text.select_narratives(current)
     flag, reason = text.urgency_columns("narrative")
-    cleaned = narratives.select(
-        "complaint_id",
-        "date_received",
-        "company",
-        "product",
-        "state",
-        text.clean_text("narrative").alias("cleaned"),
-        flag.alias("urgency_flag"),
-        reason.alias("urgency_reason"),
-    ).filter(F.length("cleaned") >= min_chars)
+    details = ["date_received", "company", "product", "state"]
+    cleaned = cleaned_documents(narratives, *details, flag.alias("urgency_flag"), reason.alias("urgency_reason"))
     sentiment = text.score_sentiment(narratives, lexicon)
     return cleaned.join(sentiment, "complaint_id", "inner").select(
         *cleaned.columns,
@@ -62,12 +59,12 @@ def scored_documents(current: DataFrame, lexicon: DataFrame, min_chars: int = 20
 
 
 @dataclass
-class TextFeatureRun:
-    features: DataFrame
+class TopicRun:
+    """A topic model fitted to documents, with their weights."""
+
     model: topics.TopicModel
     keywords: DataFrame
     doc_weights: DataFrame
-    weights: DataFrame
     cached: list
 
     def release(self) -> None:
@@ -76,6 +73,20 @@ class TextFeatureRun:
             df.unpersist()
 
 
+def fit_document_topics(docs: DataFrame, stop_words: DataFrame, k: int = 6, max_iter: int = 400, seed: int = 42) -> TopicRun:
+    """Fit topics to the TF-IDF weights of ``docs`` (complaint_id, cleaned)."""
+    vocabulary, weights = text.tfidf(docs.select("complaint_id", "cleaned"), stop_words)
+    vocabulary, weights = topics.cut_lineage(vocabulary), topics.cut_lineage(weights)
+    model = topics.fit_topics(weights, vocabulary, k=k, max_iter=max_iter, seed=seed)
+    doc_weights = model.transform(topics.document_matrix(weights))
+    return TopicRun(model, topics.topic_keywords(model.topic_terms()), doc_weights, [vocabulary, weights])
+
+
+@dataclass
+class TextFeatureRun(TopicRun):
+    features: DataFrame
+
+
 def text_features(
     current: DataFrame,
     lexicon: DataFrame,
@@ -88,28 +99,21 @@ def text_features(
     """The text-feature table and the fitted topic model.
 
     Topic names default to each topic's keywords, since topic IDs of a new
-    fit carry no fixed meaning.  Documents without vocabulary terms get topic 0.
+    fit carry no fixed meaning.  Documents without vocabulary terms get topic 0,
+    and a topic without a name is called by its number.
     """
-    scored = scored_documents(current, lexicon)
-    docs = topics.cut_lineage(scored)
-    vocabulary, weights = text.tfidf(docs.select("complaint_id", "cleaned"), stop_words)
-    vocabulary = topics.cut_lineage(vocabulary)
-    weights = topics.cut_lineage(weights)
-    model = topics.fit_topics(weights, vocabulary, k=k, max_iter=max_iter, seed=seed)
-    keywords = topics.topic_keywords(model.topic_terms())
-    doc_weights = model.transform(topics.document_matrix(weights))
-    spark = current.sparkSession
+    docs = topics.cut_lineage(scored_documents(current, lexicon))
+    run = fit_document_topics(docs, stop_words, k, max_iter, seed)
     if topic_names is None:
-        names = keywords.select("topic_id", F.col("topic_keywords").alias("topic_name"))
+        names = run.keywords.select("topic_id", F.col("topic_keywords").alias("topic_name"))
     else:
-        names = topics.names_frame(spark, topic_names)
-    assigned = topics.assign_topics(doc_weights, names)
-    zero_name = names.filter(F.col("topic_id") == 0).select(F.col("topic_name").alias("_zero_name"))
+        names = topics.names_frame(current.sparkSession, topic_names)
+    assigned = topics.assign_topics(run.doc_weights).select("complaint_id", F.col("topic_id").alias("assigned"))
     features = (
         docs.join(assigned, "complaint_id", "left")
-        .crossJoin(F.broadcast(zero_name.unionByName(spark.createDataFrame([], "_zero_name string")).limit(1)))
-        .withColumn("_topic", F.coalesce("topic_id", F.lit(0)))
-        .join(F.broadcast(keywords.withColumnRenamed("topic_id", "_topic")), "_topic", "left")
+        .withColumn("topic_id", F.coalesce("assigned", F.lit(0)))
+        .join(F.broadcast(run.keywords), "topic_id", "left")
+        .join(F.broadcast(names), "topic_id", "left")
         .select(
             "complaint_id",
             parse_day("date_received").alias("date_received"),
@@ -119,15 +123,15 @@ def text_features(
             "state",
             "sentiment_score",
             "sentiment_label",
-            F.col("_topic").alias("topic_id"),
-            F.when(F.col("topic_id").isNull(), F.col("_zero_name")).otherwise(F.col("topic_name")).alias("topic_name"),
+            "topic_id",
+            F.coalesce("topic_name", F.concat(F.lit("topic "), "topic_id")).alias("topic_name"),
             "topic_keywords",
             "urgency_flag",
             "urgency_reason",
             "narrative_word_count",
         )
     )
-    return TextFeatureRun(features, model, keywords, doc_weights, weights, [docs, vocabulary, weights])
+    return TextFeatureRun(run.model, run.keywords, run.doc_weights, [docs, *run.cached], features)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -176,17 +180,31 @@ def _fitted(spark: SparkSession, data_dir: str) -> TextFeatureRun:
     return text_features(current, lexicon, stop_words)
 
 
+def _topics(spark: SparkSession, data_dir: str) -> TopicRun:
+    """Topics of the current narratives; reads the feed and the stop words only."""
+    docs = topics.cut_lineage(cleaned_documents(select_narratives_table(spark, data_dir)))
+    run = fit_document_topics(docs, read_table(spark, data_dir, "stop_words"))
+    run.cached.append(docs)
+    return run
+
+
 def fit_topics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-topic term weights of the fitted model."""
-    return _fitted(spark, data_dir).model.topic_terms()
+    """Both weight tables of the fitted model: per topic each term's weight, and each document's.
+
+    A row has either a term or a complaint_id; zero weights are left out.
+    """
+    run = _topics(spark, data_dir)
+    terms = run.model.topic_terms().select("topic_id", "term", F.lit(None).cast("string").alias("complaint_id"), "weight")
+    weights = run.doc_weights.select("complaint_id", F.posexplode("weights").alias("topic_id", "weight")).filter("weight > 0")
+    return terms.unionByName(weights.select("topic_id", F.lit(None).cast("string").alias("term"), "complaint_id", "weight"))
 
 
 def topic_keywords_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fitted(spark, data_dir).keywords
+    return _topics(spark, data_dir).keywords
 
 
 def assign_topics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _fitted(spark, data_dir)
+    run = _topics(spark, data_dir)
     names = run.keywords.select("topic_id", F.col("topic_keywords").alias("topic_name"))
     return topics.assign_topics(run.doc_weights, names)
 
@@ -200,8 +218,7 @@ def write_topic_summary(features: DataFrame, root: str) -> DataFrame:
     from riskloom.sources.publish import publish
 
     summary = topics.topic_summary(features)
-    publish(summary.coalesce(1), root, "topic_summary", fmt="csv")
-    return summary
+    return publish(summary.coalesce(1), root, "topic_summary", fmt="csv")
 
 
 def topic_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +268,7 @@ def apply_topic_model(model: topics.TopicModel, docs: DataFrame, stop_words: Dat
 
 def apply_topic_model_table(spark: SparkSession, data_dir: str, cutoff: date | str = "2025-10-01") -> DataFrame:
     """Fit on complaints first published before ``cutoff``; score those first published on or after it."""
-    current, lexicon, stop_words = _inputs(spark, data_dir)
+    current, stop_words = current_complaints_table(spark, data_dir), read_table(spark, data_dir, "stop_words")
     feed = read_table(spark, data_dir, "complaint_feed")
     from riskloom.operators.extract import drop_blank_ids
 
@@ -260,8 +277,8 @@ def apply_topic_model_table(spark: SparkSession, data_dir: str, cutoff: date | s
     dated = current.join(first_seen, "complaint_id")
     old = dated.filter(F.col("_first") < cut).drop("_first")
     new = dated.filter(F.col("_first") >= cut).drop("_first")
-    run = text_features(old, lexicon, stop_words)
-    new_docs = scored_documents(new, lexicon).select("complaint_id", "cleaned")
+    run = fit_document_topics(topics.cut_lineage(cleaned_documents(text.select_narratives(old))), stop_words)
+    new_docs = cleaned_documents(text.select_narratives(new))
     return apply_topic_model(run.model, new_docs, stop_words).select("complaint_id", "topic_id", "weights")
 
 

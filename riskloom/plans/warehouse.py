@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import marts, star
 from riskloom.operators.extract import current_complaints, drop_blank_ids
+from riskloom.operators.history import complaint_history
 from riskloom.operators.staging import enrich_complaints, stage_complaints
 from riskloom.schema import FEED_COLUMNS
 from riskloom.session import output_root, read_table
@@ -123,6 +124,18 @@ def product_monthly_trend_table(spark: SparkSession, data_dir: str) -> DataFrame
     return marts.product_monthly_trend(enriched_complaints(spark, data_dir))
 
 
+def issue_monthly_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.issue_monthly_trend(enriched_complaints(spark, data_dir))
+
+
+def highest_risk_combinations_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.highest_risk_combinations(enriched_complaints(spark, data_dir))
+
+
+def complaint_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaint_history(complaint_feed(spark, data_dir))
+
+
 def year_over_year_growth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.year_over_year_growth(monthly_trend_table(spark, data_dir))
 

@@ -47,8 +47,8 @@ def utc_day(x: str) -> str:
 
 _LATER = [
     "date_received", "product", "sub_product", "issue", "sub_issue", "company", "state", "zip_code", "tags",
-    "complaint_what_happened", "company_response", "company_public_response", "submitted_via",
-    "date_sent_to_company", "timely", "source_file",
+    "company_response", "company_public_response", "submitted_via",
+    "date_sent_to_company", "timely", "source_file", "complaint_what_happened",
 ]
 _TEXT = ["product", "sub_product", "issue", "sub_issue", "company", "state", "zip_code", "submitted_via", "company_response", "company_public_response"]
 
@@ -232,6 +232,27 @@ WINDOW w AS (PARTITION BY product ORDER BY received_month)""".format(
         growth=pct("(n - lag(n) OVER w)", "lag(n) OVER w"), rate=pct("u", "n")
     )
 )
+ISSUE_MONTHLY_TREND_SQL = _with(
+    """SELECT issue, received_month, CAST(n AS BIGINT) AS complaint_count,
+  CAST(lag(n) OVER w AS BIGINT) AS previous_month_complaints, CAST(n - lag(n) OVER w AS BIGINT) AS month_over_month_change,
+  {growth} AS month_over_month_growth_pct
+FROM (SELECT issue, received_month, count(*) AS n FROM enr WHERE issue IS NOT NULL GROUP BY ALL)
+WINDOW w AS (PARTITION BY issue ORDER BY received_month)""".format(growth=pct("(n - lag(n) OVER w)", "lag(n) OVER w"))
+)
+HIGHEST_RISK_COMBINATIONS_SQL = "WITH " + WAREHOUSE_CTES + f""",
+named AS (SELECT company_name AS company, product, issue, coalesce(state, 'UNKNOWN') AS state, untimely_response_flag AS late
+          FROM enr JOIN dim_company ON md5(lower(enr.company)) = dim_company.company_key WHERE product IS NOT NULL AND issue IS NOT NULL),
+whole AS (SELECT count(*)::HUGEINT AS n, sum(late)::HUGEINT AS u FROM named),
+sets AS (SELECT concat_ws('+', CASE WHEN grouping(company) = 0 THEN 'company' END, CASE WHEN grouping(product) = 0 THEN 'product' END,
+           CASE WHEN grouping(issue) = 0 THEN 'issue' END, CASE WHEN grouping(state) = 0 THEN 'state' END) AS dimensions,
+         company, product, issue, state, count(*)::HUGEINT AS c, sum(late)::HUGEINT AS l
+         FROM named GROUP BY CUBE (company, product, issue, state)),
+above AS (SELECT sets.*, n, l * n - c * u AS excess FROM sets, whole WHERE contains(dimensions, '+') AND l * n - c * u > 0)
+SELECT dimensions, CAST(row_number() OVER w AS INTEGER) AS position, company, product, issue, state, CAST(c AS BIGINT) AS complaint_count,
+  CAST(l AS BIGINT) AS untimely_responses, {pct('l', 'c')} AS untimely_response_pct, {pct('excess', 'n', scale=1)} AS excess_untimely
+FROM above
+WINDOW w AS (PARTITION BY dimensions ORDER BY excess DESC, company NULLS FIRST, product NULLS FIRST, issue NULLS FIRST, state NULLS FIRST)
+QUALIFY row_number() OVER w <= 20"""
 YEAR_OVER_YEAR_SQL = "WITH " + WAREHOUSE_CTES + """, m AS (SELECT received_month AS month_start_date, count(*) AS n FROM fact GROUP BY 1)
 SELECT a.month_start_date, CAST(a.n AS BIGINT) AS complaint_count, CAST(b.n AS BIGINT) AS year_ago_complaints,
   CAST(a.n - b.n AS BIGINT) AS yoy_change, {growth} AS yoy_growth_pct
@@ -287,7 +308,7 @@ FROM stg s JOIN cur c ON s.complaint_id = c.complaint_id"""
 SAMPLE_SQL = _with(
     """SELECT complaint_id, md5('42:' || complaint_id) AS sample_key FROM cur
 QUALIFY row_number() OVER (ORDER BY md5('42:' || complaint_id), complaint_id)
-  <= (SELECT CASE WHEN count(*) >= 100000 THEN 50000 ELSE greatest(count(*) // 2, 1) END FROM cur)"""
+  <= 100"""
 )
 
 TREND_LAG_CONTINUITY_SQL = _with(
@@ -333,7 +354,7 @@ FROM fact f JOIN cur c ON f.complaint_id = c.complaint_id"""
 
 _WINDOW = f"""pop AS (SELECT complaint_id, {day('date_received')} AS d FROM cur
              WHERE {day('date_received')} >= DATE '2025-01-01' AND {day('date_received')} < DATE '2026-01-01'),
-size AS (SELECT CASE WHEN count(*) >= 100000 THEN 50000 ELSE greatest(count(*) // 2, 1) END AS n FROM pop),
+size AS (SELECT 100 AS n),
 smp AS (SELECT * FROM pop QUALIFY row_number() OVER (ORDER BY md5('42:' || complaint_id), complaint_id) <= (SELECT n FROM size))"""
 
 PERIOD_DISTRIBUTION_SQL = "WITH " + WAREHOUSE_CTES + ", " + _WINDOW + f""",

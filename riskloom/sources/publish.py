@@ -27,6 +27,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     fs, base, jvm = _fs(spark, table_dir)
     if not fs.exists(base):
@@ -40,6 +45,12 @@ def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(out)
 
 
+def _next_version(spark: SparkSession, table_dir: str) -> str:
+    """A version name that sorts after every committed one, whatever the clock says."""
+    newest = max((int(name[1:].split("-")[0]) for name in _committed_versions(spark, table_dir)), default=0)
+    return f"v{max(time.time_ns(), newest + 1):020d}-{uuid.uuid4().hex[:8]}"
+
+
 def current_version_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest committed version of a table, or None."""
     table_dir = f"{root.rstrip('/')}/{name}"
@@ -69,7 +80,7 @@ def publish(
     committed table as read back.  ``fmt`` is ``parquet`` or ``csv`` (headered).
     """
     spark = df.sparkSession
-    version = f"v{time.strftime('%Y%m%d%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    version = _next_version(spark, f"{root.rstrip('/')}/{name}")
     path = f"{root.rstrip('/')}/{name}/{version}"
     if partition_by:
         # Rebalance on the partition columns: adaptive execution then writes

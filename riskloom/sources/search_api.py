@@ -37,7 +37,8 @@ def _hits(body: Column) -> Column:
 
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Pages with a ``reason`` (NULL when usable) and the parsed ``_hits`` list."""
-    valid_json = F.try_parse_json("body").isNotNull()
+    # One value between brackets: text after the value, or a value cut off, breaks the list.
+    valid_json = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1, F.lit(False))
     hits = _hits(F.col("body"))
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))

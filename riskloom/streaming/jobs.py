@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions import parse_day, strip_ws
-from riskloom.operators.extract import drop_blank_ids
+from riskloom.operators.extract import drop_blank_ids, latest_per_key
 from riskloom.operators.text import urgency_columns
 from riskloom.schema import FEED_COLUMNS
-from riskloom.sources.publish import publish, read_published
+from riskloom.sources.publish import publish
 from riskloom.sources.search_api import HIT_COLUMNS, classify_pages, hit_rows, quarantined_pages
-from riskloom.streaming.sinks import BatchFileSink, KeyedMergeSink
+from riskloom.streaming.sinks import BatchFileSink, KeyedMergeSink, read_merged
 
 
 def _start(df: DataFrame, sink: Callable, checkpoint: str, name: str, output_mode: str = "append") -> StreamingQuery:
@@ -52,13 +52,9 @@ def _upsert_rows(batch: DataFrame) -> DataFrame:
 
 
 def _upsert_merge(rows: DataFrame) -> DataFrame:
-    others = [c for c in FEED_COLUMNS if c not in ("complaint_id", "published_at")]
-    latest = F.max(F.struct(F.col("published_at"), *[F.col(c) for c in others]))
-    versions = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_versions"))))
-    merged = rows.groupBy("complaint_id").agg(latest.alias("_l"), versions.alias("_versions"))
-    return merged.select(
-        "complaint_id", *[F.col(f"_l.{c}").alias(c) for c in FEED_COLUMNS if c != "complaint_id"], "_versions"
-    )
+    latest = latest_per_key(rows.select(*FEED_COLUMNS))
+    versions = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_versions")))).alias("_versions")
+    return latest.join(rows.groupBy("complaint_id").agg(versions), "complaint_id")
 
 
 def _rejected_rows(batch: DataFrame) -> DataFrame:
@@ -87,7 +83,7 @@ def complaint_upsert_stream(feed_stream: DataFrame, root: str, checkpoint: str)
 
 
 def read_upserted(spark: SparkSession, root: str) -> DataFrame:
-    table = read_published(spark, root, UPSERT_TABLE)
+    table = read_merged(spark, root, UPSERT_TABLE, _upsert_merge)
     return table.select(*FEED_COLUMNS, F.size("_versions").cast("long").alias("version_count"))
 
 
@@ -149,6 +145,10 @@ def urgent_complaint_alerts_stream(feed_stream: DataFrame, root: str, checkpoint
     return _start(feed_stream, KeyedMergeSink(root, ALERTS_TABLE, _alert_rows, _alert_merge), checkpoint, "urgent_alerts")
 
 
+def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return read_merged(spark, root, ALERTS_TABLE, _alert_merge)
+
+
 # Search hits ------------------------------------------------------------------
 
 HITS_TABLE = "search_hits_latest"
@@ -179,3 +179,7 @@ def search_hits_stream(pages_stream: DataFrame, root: str, checkpoint: str) -> S
         batch.unpersist()
 
     return _start(pages_stream, sink, checkpoint, "search_hits")
+
+
+def read_latest_hits(spark: SparkSession, root: str) -> DataFrame:
+    return read_merged(spark, root, HITS_TABLE, _hit_merge)

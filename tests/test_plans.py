@@ -53,3 +53,11 @@ def test_scorecards_shuffle_only_pre_aggregated_rows(spark, data_root):
     enriched = enriched_complaints(spark, f"{data_root}/sf0.001")
     for job in (marts.company_risk_from_complaints, marts.product_risk_from_complaints, marts.geography_risk_from_complaints):
         assert _unaggregated_shuffles(_plan(job(enriched))) == []
+
+
+def test_jobs_without_narratives_do_not_read_them(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    enriched = enriched_complaints(spark, folder)
+    for df in (star.dim_geography(enriched), star.dim_company(enriched), marts.product_monthly_trend(enriched)):
+        scans = [line for line in _plan(df).splitlines() if "ReadSchema" in line]
+        assert scans and not any("complaint_what_happened" in line for line in scans)

@@ -69,6 +69,6 @@ def test_weekly_volume_and_alerts_equal_batch(spark, data_root, tmp_path):
     want = urgent.groupBy("complaint_id").agg(F.min(F.struct("published_at", "r", "company")).alias("m")).select(
         "complaint_id", F.col("m.published_at").alias("first_flagged_at"), F.col("m.r").alias("urgency_reason"), F.col("m.company").alias("company")
     )
-    alerts = read_published(spark, root, jobs.ALERTS_TABLE)
+    alerts = jobs.read_alerts(spark, root)
     assert alerts.exceptAll(want).count() == 0 and want.exceptAll(alerts).count() == 0
     assert alerts.count() == alerts.select("complaint_id").distinct().count()
