@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours below its smallest one and then every id's smaller neighbours too
     (alternating large and small stars), which halves distances, until only stars are
     left. A hub's links are spread over tasks: only its minimum is ever brought together.
-    Returns id and root, one row per id that has a link to another id.
+    Returns id and root, one row per linked id that is not the smallest of its component.
     """
 
     def star(links: DataFrame, both_ways: bool) -> DataFrame:

@@ -11,12 +11,12 @@ from riskloom.llm.storage import broadcast_if_small, store
 
 #: What the text classifier sees: shares of faults, and the length.
 SIGNALS = {
-    "repeats": "n_repeat_words / n_words",
-    "same_words": "1 - n_distinct / n_words",
-    "symbols": "n_symbols / n_words",
-    "dup_lines": "n_dup_lines / n_lines",
-    "capitals": "n_capitals / word_chars",
-    "signs": "n_exclamations / n_words",
+    "repeats": "n_repeat_words / nullif(n_words, 0)",
+    "same_words": "1 - n_distinct / nullif(n_words, 0)",
+    "symbols": "n_symbols / nullif(n_words, 0)",
+    "dup_lines": "n_dup_lines / nullif(n_lines, 0)",
+    "capitals": "n_capitals / nullif(word_chars, 0)",
+    "signs": "n_exclamations / nullif(n_words, 0)",
     "length": "ln(1 + n_words) / 10",
 }
 
