@@ -62,8 +62,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, containment: float
 
     same = texts["doc_id"].eqNullSafe(suspects["doc_id"]) & (texts["text_hash"] == suspects["text_hash"])
     suspected = texts.join(broadcast_if_small(suspects, 24), same, "left_semi").select("doc_id", "text_hash", words_of("text").alias("words"))
-    exact = suspected.select("doc_id", "text_hash", F.explode(F.array_distinct(F.concat(none, *[shingles("words", width) for width in widths]))).alias("shingle")).distinct()
-    shared = exact.join(broadcast_if_small(items, 200), "shingle").groupBy("doc_id", "text_hash", "item_id").agg(F.count("*").alias("n_shared"))
+    exact = suspected.select("doc_id", "text_hash", F.explode(F.array_distinct(F.concat(none, *[shingles("words", width) for width in widths]))).alias("shingle"))
+    met = exact.join(broadcast_if_small(items, 200), "shingle").select("doc_id", "text_hash", "item_id", "shingle").distinct()
+    shared = met.groupBy("doc_id", "text_hash", "item_id").agg(F.count("*").alias("n_shared"))
     pairs = shared.join(broadcast_if_small(store(sizes.select("item_id", "n_shingles")), 24), "item_id")
     share = F.col("n_shared") / F.col("n_shingles")
     return pairs.select("doc_id", "text_hash", "item_id", "n_shingles", "n_shared", share.alias("containment")).where(F.col("containment") >= containment)
