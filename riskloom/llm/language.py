@@ -10,6 +10,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import small_batches
+
 ASCII_LETTERS = b"abcdefghijklmnopqrstuvwxyz"
 #: Bytes of lower-case UTF-8 text with each ASCII sign and digit as a space.
 SPACED = bytes(byte if byte >= 128 or byte in ASCII_LETTERS else 32 for byte in range(256))
@@ -78,7 +80,7 @@ def identify_language(docs: DataFrame, samples: dict[str, str], min_margin: floa
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = Classifier(samples)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [classifier.classify(text or "") for text in batch.column(place).to_pylist()]
             columns = [[lang for lang, _ in found], [score for _, score in found], [lang == UNKNOWN or score < min_margin for lang, score in found]]
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns, added.values())], [*batch.schema.names, *added])

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import small_batches
 from riskloom.llm.components import connected_components
 from riskloom.llm.storage import broadcast_if_small, store
 
@@ -44,7 +45,7 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
     """doc_id and fingerprint (the 64 bits as a signed long) of every row of docs."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = np.array([fingerprint(text, width) for text in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 

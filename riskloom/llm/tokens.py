@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from riskloom.llm.batches import small_batches
+
 #: White space as the tokenizer's split pattern defines it.
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BLANKS = re.compile(f"[{BLANK}]+")
@@ -29,7 +31,7 @@ PLAIN_WORD = re.compile("( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+)([.,:;!?|*#$%
 #: Contractions that are one split when complete and two before that.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 #: Pieces remembered per Python worker, about 200 bytes each.
-PIECES = 500_000
+PIECES = 300_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -239,7 +241,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, budget: int, keep_steps: bool
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = vocabulary(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(1).to_pylist()
             steps = [counted.steps(text) for text in texts]
             found = [
@@ -263,7 +265,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = vocabulary(tokenizer), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids = encoder.ids(text) + end
