@@ -77,7 +77,7 @@ class Vocabulary:
         self.special = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
         self.meets: dict[tuple[str, str], bool] = {}
         self.parts: dict[str, list[tuple[int, str, str]]] = {}
-        self.split_ids, self.word_steps = _Remembered(self._split_ids), _Remembered(self._word_steps)
+        self.word_steps = _Remembered(self._word_steps)
         self.first_ids, self.later_ids = _Remembered(self._ids), _Remembered(self._ids, " ")
         self.first_steps, self.later_steps = _Remembered(self._steps), _Remembered(self._steps, " ")
 
@@ -112,10 +112,10 @@ class Vocabulary:
     def _ids(self, piece: str) -> bytes:
         if plain := PLAIN_WORD.fullmatch(piece):
             word, tail = plain.groups()
-            return self.split_ids[as_letters(word)] + (self.split_ids[tail] if tail else b"")
+            return self._split_ids(as_letters(word)) + (self._split_ids(tail) if tail else b"")
         if self.special.search(piece):
             return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join([self.split_ids[letters] for letters, _ in self._splits(piece)])
+        return b"".join([self._split_ids(letters) for letters, _ in self._splits(piece)])
 
     def _meet(self, left: str, right: str) -> bool:
         """Whether two neighbouring tokens stay as they are when their text is encoded together."""
