@@ -32,6 +32,8 @@ PLAIN_WORD = re.compile("( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+)([.,:;!?|*#$%
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 #: Pieces remembered per Python worker, about 200 bytes each.
 PIECES = 300_000
+#: The same for token counts, which take longer to work out than ids.
+COUNTED_PIECES = 1_000_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -51,12 +53,12 @@ def as_letters(text: str) -> str:
 class _Remembered(dict):
     """Results by piece of text, forgotten together when there are too many."""
 
-    def __init__(self, work: Callable[[str], bytes], lead: str = ""):
+    def __init__(self, work: Callable[[str], bytes], lead: str = "", most: int = PIECES):
         super().__init__()
-        self.work, self.lead = work, lead
+        self.work, self.lead, self.most = work, lead, most
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= PIECES:
+        if len(self) >= self.most:
             self.clear()
         self[piece] = found = self.work(self.lead + piece)
         return found
@@ -77,9 +79,9 @@ class Vocabulary:
         self.special = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
         self.meets: dict[tuple[str, str], bool] = {}
         self.parts: dict[str, list[tuple[int, str, str]]] = {}
-        self.word_steps = _Remembered(self._word_steps)
+        self.word_steps = _Remembered(self._word_steps, most=COUNTED_PIECES)
         self.first_ids, self.later_ids = _Remembered(self._ids), _Remembered(self._ids, " ")
-        self.first_steps, self.later_steps = _Remembered(self._steps), _Remembered(self._steps, " ")
+        self.first_steps, self.later_steps = _Remembered(self._steps), _Remembered(self._steps, " ", COUNTED_PIECES)
 
     def ids(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit numbers."""
