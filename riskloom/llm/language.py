@@ -24,15 +24,17 @@ LEVEL = 3
 def sample_texts(labelled: DataFrame, texts_per_language: int, chars_per_text: int) -> dict[str, str]:
     """One string of sample text per language, the most frequent language first.
 
-    It holds the beginnings of the texts with the smallest hashes, so at most
-    texts_per_language * chars_per_text characters. Copies of a text count once.
+    It holds the beginnings of about texts_per_language texts, so about
+    texts_per_language * chars_per_text characters, or of all where there are fewer.
+    Hashes choose the texts, and copies of a text count once.
     """
     hashed = labelled.where("lang IS NOT NULL AND text <> ''").select("lang", F.xxhash64("text").alias("hash"), "text")
-    ranked = hashed.select("lang", "hash").distinct().selectExpr("lang", "hash", "row_number() OVER (PARTITION BY lang ORDER BY hash) AS place")
-    chosen = ranked.where(F.col("place") <= texts_per_language).select("lang", "hash")
-    rows = hashed.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(F.substring("text", 1, chars_per_text)).alias("text"))
-    found: dict[str, list[str]] = {row.lang: [] for row in hashed.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
-    for row in rows.orderBy("lang", "hash").collect():
+    languages = hashed.groupBy("lang", "hash").count().groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("texts")).orderBy(F.desc("rows"), "lang").collect()
+    found: dict[str, list[str]] = {row.lang: [] for row in languages}
+    chosen = F.lit(False)
+    for row in languages:
+        chosen |= (F.col("lang") == row.lang) & (F.pmod("hash", F.lit(row.texts)) < texts_per_language)
+    for row in hashed.where(chosen).groupBy("lang", "hash").agg(F.min(F.substring("text", 1, chars_per_text)).alias("text")).orderBy("lang", "hash").collect():
         found[row.lang].append(row.text)
     return {lang: "\n".join(texts) for lang, texts in found.items()}
 
