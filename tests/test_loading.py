@@ -46,6 +46,31 @@ def test_archive_with_a_short_record_fails(spark, out_dir):
         read_zipped_csv(spark, f"{out_dir}/short.zip", ["a", "b"]).collect()
 
 
+def _write_archive(path, columns, rows):
+    buffer = io.StringIO()
+    writer = csv.writer(buffer)
+    writer.writerow([HEADERS.get(c, c.replace("_", " ").capitalize()) for c in columns])
+    writer.writerows([[row.get(c, "") for c in columns] for row in rows])
+    with zipfile.ZipFile(path, "w") as archive:
+        archive.writestr("complaints.csv", buffer.getvalue())
+
+
+def test_bulk_archives_give_one_row_per_complaint(spark, out_dir):
+    os.makedirs(f"{out_dir}/bulk")
+    text = 'two\r\nlines, "quoted" '
+    _write_archive(f"{out_dir}/bulk/a1.zip", SOURCE_FILE_COLUMNS, [{"complaint_id": "1", "company": "old"}, {"complaint_id": "2", "company": "N/A", "complaint_what_happened": text}])
+    _write_archive(f"{out_dir}/bulk/a2.zip", ["extra", *reversed(SOURCE_FILE_COLUMNS)], [{"complaint_id": " 1 ", "company": " new"}, {"complaint_id": " ", "company": "none"}])
+    loaded = {r.complaint_id: r for r in extract.load_bulk_archives(spark, f"{out_dir}/bulk", out_dir).collect()}
+    assert set(loaded) == {"1", "2"}
+    assert (loaded["1"].company, loaded["1"].has_narrative) == (" new", "false")
+    assert (loaded["2"].company, loaded["2"].complaint_what_happened, loaded["2"].has_narrative) == (None, text, "true")
+    assert os.path.isdir(f"{out_dir}/snapshots/{loaded['1'].source_file}")
+    _write_archive(f"{out_dir}/bulk/a3.zip", SOURCE_FILE_COLUMNS[1:], [{"complaint_id": "3"}])
+    with pytest.raises(Exception, match="missing columns"):
+        extract.load_bulk_archives(spark, f"{out_dir}/bulk", out_dir)
+    assert read_published(spark, out_dir, "raw_complaints").count() == 2
+
+
 def test_written_sample_is_the_latest_snapshot(spark, out_dir):
     sample = extract.extract_complaint_sample(_window_feed(spark, 20), out_dir, 200)
     found = read_latest_snapshot(spark, f"{out_dir}/snapshots")
