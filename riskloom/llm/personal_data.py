@@ -53,8 +53,8 @@ def find_personal_data(docs: DataFrame, reach: int = 60, contexts: int = 3, disc
     their pointwise mutual information, from how often the term stands within reach
     characters of the entity and how often in the whole corpus, is at least the share
     disclosure of the entity's own information. Both must meet in several different
-    contexts; copies of one context count once. Such terms are reported (kind `term`)
-    where they stand beside the entity.
+    contexts. Copies of one context count once, and so do copies of one text in the
+    corpus. Such terms are reported (kind `term`) where they stand beside the entity.
 
     docs has doc_id and text; other columns are ignored. Returns per row of docs doc_id,
     text_hash and spans. A null or empty text has no spans; repeated rows each get theirs.
@@ -79,9 +79,15 @@ def find_personal_data(docs: DataFrame, reach: int = 60, contexts: int = 3, disc
     pairs = store(pairs.where(F.col("together") >= contexts).join(entities, "entity"))
     candidates = store(pairs.select("name").distinct())
 
-    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+", -1)).alias("name"))
-    counts = words.join(broadcast_if_small(candidates, 40), "name").groupBy("name").agg(F.count("*").alias("everywhere"))
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 1
+    # A text with n copies is counted n times and divided by n, so no text has to move to find its copies.
+    copied = store(scanned.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text")).join(broadcast_if_small(copied, 40), "text_hash", "left")
+    hashed = hashed.select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    words = hashed.select("copies", F.explode(F.split(F.lower("text"), r"[^\p{L}]+", -1)).alias("name"))
+    counts = words.join(broadcast_if_small(candidates, 40), "name").groupBy("name", "copies").agg(F.count("*").alias("rows"))
+    counts = counts.groupBy("name").agg(F.sum(F.expr("rows div copies")).alias("everywhere"))
+    sizes = hashed.groupBy("copies").agg(F.sum(F.length("text")).alias("size"))
+    size = sizes.agg(F.sum(F.expr("size div copies"))).first()[0] or 1
     windows = max(1.0, size / reach)  # as many contexts as the corpus could be cut into
     share = F.least(F.lit(1.0), F.col("everywhere") / windows)
     information = F.ln(F.col("together") / F.col("windows") / share) / F.ln(F.greatest(F.lit(windows) / F.col("windows"), F.lit(1.0000001)))
