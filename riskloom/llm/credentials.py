@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.spans import count_kind, mask_documents, with_spans
@@ -23,14 +23,24 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])
 KINDS = [*STRONG, "identifier", "candidate", "endpoint"]
 
 
+def _gap(chosen: Column) -> Column:
+    """Characters between a part and the nearest chosen part of its text: negative where they overlap, null without one."""
+    text = Window.partitionBy("doc_id", "text_hash")
+    # Both windows only grow from row to row, so a text with many parts takes no longer for each.
+    before = F.col("start") - F.max(F.when(chosen, F.col("end"))).over(text.orderBy("start"))
+    after = F.min(F.when(chosen, F.col("start"))).over(text.orderBy(F.desc("start"))) - F.col("end")
+    return F.least(before, after)
+
+
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """Spans of secrets in every whole text.
 
     Assignments to a secret's name, access keys and long hexadecimal strings are always
     reported. Account identifiers, service endpoints and mixed strings of letters and
-    digits are weak candidates: an interval join within each text links parts at most
-    reach characters apart, and an identifier is reported only next to a secret or
-    candidate, a candidate only next to an identifier, and an endpoint only next to both.
+    digits are weak candidates: parts of a text are linked if at most reach characters
+    lie between the end of one and the start of the other, and an identifier is reported
+    only next to a secret or candidate, a candidate only next to an identifier, and an
+    endpoint only next to both.
 
     docs has doc_id and text; other columns are ignored. Returns per row of docs doc_id,
     text_hash and spans (see riskloom.llm.spans). A null or empty text has no spans;
@@ -50,12 +60,10 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
         )
     )
     parts = scanned.where("parts IS NOT NULL").select("doc_id", "text_hash", F.explode("parts").alias("part")).select("doc_id", "text_hash", "part.*").distinct()
-    nearby = Window.partitionBy("doc_id", "text_hash").orderBy("start").rangeBetween(-reach, reach)
     identifies, opens = F.col("kind").isin("identifier", "access"), F.col("kind").isin("candidate", "assign", "hex")
     linked = (
-        parts.withColumn("identified", F.max(identifies).over(nearby))
-        .withColumn("opened", F.max(opens).over(nearby))
-        .where("identified AND opened")
+        parts.withColumns({"identified": _gap(identifies), "opened": _gap(opens)})
+        .where((F.col("identified") <= reach) & (F.col("opened") <= reach))
         .where(~F.col("kind").isin(*STRONG))
         .groupBy("doc_id", "text_hash")
         .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "value"))).alias("linked"))
