@@ -20,6 +20,8 @@ ASSIGNED_NAME = r"(?i)^(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\
 IDENTIFIER = r"(?i)(?<![A-Za-z0-9_])(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?key(?:_?id)?|key_?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9._@+-]{3,}"
 ENDPOINT = r"(?i)(?<![A-Za-z0-9_])(?:[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]+|(?:host(?:_?name)?|endpoint|server)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9][A-Za-z0-9.:-]{3,})"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
+#: What tells whose credential it is; its own characters are no secret that goes with it.
+IDENTIFYING = f"{STRONG['access']}|{IDENTIFIER}"
 KINDS = [*STRONG, "identifier", "candidate", "endpoint"]
 
 
@@ -32,6 +34,12 @@ def _gap(chosen: Column) -> Column:
     return F.least(before, after)
 
 
+def _without_identifying(text: str) -> Column:
+    """The text with line breaks in place of identifiers and access keys, so that all other places stay."""
+    hits = F.regexp_extract_all(text, F.lit(IDENTIFYING), F.lit(0))
+    return F.array_join(F.zip_with(F.split(text, IDENTIFYING, -1), hits, lambda gap, hit: F.concat(gap, F.coalesce(F.repeat(F.lit("\n"), F.length(hit)), F.lit("")))), "")
+
+
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """Spans of secrets in every whole text.
 
@@ -40,7 +48,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     digits are weak candidates: parts of a text are linked if at most reach characters
     lie between the end of one and the start of the other, and an identifier is reported
     only next to a secret or candidate, a candidate only next to an identifier, and an
-    endpoint only next to both.
+    endpoint only next to both. An identifier's own value never counts as its secret.
 
     docs has doc_id and text; other columns are ignored. Returns per row of docs doc_id,
     text_hash and spans (see riskloom.llm.spans). A null or empty text has no spans;
@@ -50,7 +58,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     found = with_spans(texts, "text", STRONG | {"identifier": IDENTIFIER, "endpoint": ENDPOINT})
     found = found.withColumn("assign", F.filter("assign", lambda span: F.regexp_replace(span["value"], ASSIGNED_NAME, "").rlike(f"^{ASSIGNED_VALUE}")))
     # Candidates count only beside an identifier, so other texts need no search for them.
-    found = with_spans(found.withColumn("searched", F.when(F.size("identifier") + F.size("access") > 0, F.col("text")).otherwise("")), "searched", {"candidate": CANDIDATE})
+    found = with_spans(found.withColumn("searched", F.when(F.size("identifier") + F.size("access") > 0, _without_identifying("text")).otherwise("")), "searched", {"candidate": CANDIDATE})
     scanned = store(
         found.select(
             "doc_id",
@@ -60,10 +68,13 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
         )
     )
     parts = scanned.where("parts IS NOT NULL").select("doc_id", "text_hash", F.explode("parts").alias("part")).select("doc_id", "text_hash", "part.*").distinct()
-    identifies, opens = F.col("kind").isin("identifier", "access"), F.col("kind").isin("candidate", "assign", "hex")
+    parts = parts.withColumns({"identifier_gap": _gap(F.col("kind") == "identifier"), "access_gap": _gap(F.col("kind") == "access")})
+    # A hexadecimal value of an identifier is no second part, nor is an assignment of an access key one for that key.
+    opens = F.col("kind").isin("candidate", "assign") | ((F.col("kind") == "hex") & F.coalesce(F.col("identifier_gap") >= 0, F.lit(True)))
+    opens_access = opens & F.coalesce(F.col("access_gap") >= 0, F.lit(True))
     linked = (
-        parts.withColumns({"identified": _gap(identifies), "opened": _gap(opens)})
-        .where((F.col("identified") <= reach) & (F.col("opened") <= reach))
+        parts.withColumns({"secret_gap": _gap(opens), "access_secret_gap": _gap(opens_access)})
+        .where(((F.col("identifier_gap") <= reach) & (F.col("secret_gap") <= reach)) | ((F.col("access_gap") <= reach) & (F.col("access_secret_gap") <= reach)))
         .where(~F.col("kind").isin(*STRONG))
         .groupBy("doc_id", "text_hash")
         .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "value"))).alias("linked"))
