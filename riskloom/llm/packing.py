@@ -46,7 +46,10 @@ class _Underfull:
         self.bin_of = np.zeros(len(sizes), np.int64)
         for number, items in enumerate(bins):
             self.bin_of[items] = number
-        pairs = [(first, second) for items in bins for at, first in enumerate(items) for second in items[:at]]
+
+    def list_pairs(self) -> None:
+        """List the pairs of items that now share a bin."""
+        pairs = [(first, second) for items in self.bins for at, first in enumerate(items) for second in items[:at]]
         self.pairs = np.array(pairs, np.int64).reshape(-1, 2)
 
     def waste(self) -> int:
@@ -97,6 +100,7 @@ def empty_bins(bins: list[list[int]], sizes: list[int], capacity: int) -> list[l
     improved = True
     while improved and search.waste() >= capacity:
         improved = False
+        search.list_pairs()  # moves of the last pass have brought others together
         for source in np.argsort(search.fill, kind="stable").tolist():
             for item in sorted(search.bins[source], key=lambda item: -sizes[item]):
                 if search.bin_of[item] == source:

@@ -74,6 +74,10 @@ def test_local_search_empties_bins_that_best_fit_leaves():
     assert len(pack(sizes, 1024)) < len(best_fit(sizes, 1024))
 
 
+def test_local_search_exchanges_pairs_that_its_moves_brought_together():
+    assert len(pack([22, 25, 25, 51, 8, 47, 27, 42, 14, 28, 11], 100)) == 3
+
+
 def test_sequences_are_gapless(spark):
     pieces = store(spark.range(3000).selectExpr("id % 50 AS doc_id", "cast(id AS int) AS piece", "id * 37 % 100 + 1 AS length", "'x' AS offset"))
     placed = pack_sequences(pieces, 100).orderBy("sequence_id", "offset").collect()
