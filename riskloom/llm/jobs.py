@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import credentials, decontamination, language, packing, personal_data, quality_rules, sharding, simhash, site_quality, tokens
+from riskloom.llm import credentials, decontamination, language, negatives, packing, personal_data, quality_rules, sharding, simhash, site_quality, tokens
 from riskloom.llm.spans import count_kind, listed
 from riskloom.llm.storage import store
 from riskloom.session import read_table
@@ -111,3 +111,10 @@ def site_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document from its text and its source; the languages of a source are its paths."""
     rated = site_quality.rate_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), host="source", path="lang")
     return rated.withColumn("kept", F.col("quality") >= 0.5)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding. Every seventh row gets the next label, as labels in use disagree with the vectors at times."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0)
