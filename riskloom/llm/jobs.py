@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import credentials, decontamination, language, negatives, packing, personal_data, quality_rules, sharding, simhash, site_quality, tokens
+from riskloom.llm import alignment, credentials, decontamination, language, negatives, packing, personal_data, quality_rules, sharding, simhash, site_quality, tokens
 from riskloom.llm.spans import count_kind, listed
 from riskloom.llm.storage import store
 from riskloom.session import read_table
@@ -118,3 +118,11 @@ def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     rows = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
     return negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary line up with those of a piece vocabulary in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = alignment.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", checksum)
