@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import alignment, credentials, decontamination, language, negatives, packing, personal_data, quality_rules, sharding, simhash, site_quality, tokens
+from riskloom.llm import alignment, credentials, decontamination, language, licenses, negatives, packing, personal_data, quality_rules, sharding, simhash, site_quality, tokens
 from riskloom.llm.spans import count_kind, listed
 from riskloom.llm.storage import store
 from riskloom.session import read_table
@@ -126,3 +126,24 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     found = alignment.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", checksum)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or grants, and the places of three common phrases about rights."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"))
+    phrases = F.filter("found", lambda place: place["phrase"])
+    starts = F.transform(phrases, lambda place: place["start"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda place: place["certainty"])), F.lit(0.0)).alias("score"),
+    )
