@@ -7,15 +7,18 @@ its pieces.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import accumulate, chain
+from itertools import pairwise
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +33,13 @@ from riskloom.llm.tokens import BYTE_LETTERS, DOUBLE_BLANK
 #: A word with the space before it, or a line end; for texts without neighbouring blanks.
 PIECE = re.compile(r"\n| [^ \n]*|[^ \n]+")
 LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-#: Pieces remembered per Python worker, about 600 bytes each.
-PIECES = 150_000
+#: A piece that can be encoded together with others, and how many are.
+WORD = re.compile(r" ?\S{1,200}")
+TOGETHER = 1000
+#: How byte-level tokenizers split a text before merging.
+SPLITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Pieces remembered per Python worker, about 300 bytes each.
+PIECES = 400_000
 #: Id pairs in one table of counts, which takes about 100 MB in a worker.
 PAIRS = 1 << 22
 #: Counts that travel together, and the vectors that the first of two sums takes from all tasks.
@@ -40,14 +48,16 @@ BRANCHES = 32
 
 
 class Aligned(NamedTuple):
-    """One piece of text under both tokenizers, without tokens if these do not spell it byte by byte."""
+    """Pieces of text under both tokenizers. Those whose tokens do not spell them byte by byte have none.
 
-    same_bytes: bool = False
-    n_first: int = 0
-    n_second: int = 0
-    n_groups: int = 0
-    groups: str = ""
-    pairs: tuple[int, ...] = ()
+    figures has a row per piece: whether its bytes differ, tokens of both sides, groups and
+    links. pairs holds the linked id pairs of all pieces, one after another.
+    """
+
+    pieces: list[str]
+    figures: np.ndarray
+    pairs: np.ndarray
+    groups: list[str]
 
 
 def cut(text: str) -> list[str]:
@@ -55,70 +65,118 @@ def cut(text: str) -> list[str]:
     return LONE_SPACE.split(text) if DOUBLE_BLANK.search(text) else PIECE.findall(text)
 
 
-def pair_of(first: int, second: int) -> int:
-    return first << 32 | second
+def ends_of(lengths: np.ndarray, size: int) -> np.ndarray:
+    """Marks the bytes after which a token ends."""
+    marks = np.zeros(size + 1, bool)
+    marks[lengths.cumsum()] = True
+    return marks
 
 
 class Aligner:
-    """A byte-level BPE file and a sentencepiece model with byte fallback."""
+    """A byte-level BPE file and a sentencepiece model with byte fallback.
+
+    A line end between two words is a token of its own on both sides, so words are encoded
+    many at a time with line ends between them.
+    """
 
     def __init__(self, first: str, second: str):
         self.first, self.second = Tokenizer.from_file(first), SentencePieceProcessor(model_file=second)
         self.first.encode_special_tokens = True  # their strings in a text are then ordinary text
         letters = {letter: byte for byte, letter in BYTE_LETTERS.items()}
-        self.first_bytes = {number: bytes(map(letters.__getitem__, token)) for token, number in self.first.get_vocab(with_added_tokens=False).items()}
+        tokens = {bytes(map(letters.__getitem__, token)): number for token, number in self.first.get_vocab(with_added_tokens=False).items() if letters.keys() >= set(token)}
+        settings = json.loads(Path(first).read_text())
+        merged = ["".join(merge if isinstance(merge, list) else merge.split(" ")) for merge in settings["model"]["merges"]]
+        if settings["pre_tokenizer"]["type"] != "ByteLevel" or [tokens[bytes(map(letters.__getitem__, token))] for token in merged] != list(range(256, 256 + len(merged))):
+            raise ValueError(f"{first} is not a byte-level BPE tokenizer with its ids in order of merging")
+        self.words = tiktoken.Encoding(first, pat_str=SPLITS, mergeable_ranks=tokens, special_tokens={})
         names = [self.second.id_to_piece(number) for number in range(self.second.get_piece_size())]
         if any("\u2581" in name.lstrip("\u2581") or "\n" in name for name in names):
             raise ValueError(f"{second} has pieces that reach over a space or line end")
+        self.first_bytes = [b""] * (1 + max(tokens.values()))
+        for token, number in tokens.items():
+            self.first_bytes[number] = token
         self.second_bytes = [bytes([int(name[3:5], 16)]) if self.second.is_byte(number) else name.replace("\u2581", " ").encode() for number, name in enumerate(names)]
-
-    def align(self, pieces: list[str]) -> list[Aligned]:
-        first = self.first.encode_batch_fast(pieces, add_special_tokens=False)
-        # A line end is a token of its own, so the model puts its extra space before that and not before the piece.
-        second = self.second.encode(["\n" + piece for piece in pieces], num_threads=1)
-        return [self._align(piece.encode(), left.ids, right[2:]) for piece, left, right in zip(pieces, first, second, strict=True)]
-
-    def _align(self, text: bytes, first: list[int], second: list[int]) -> Aligned:
-        """Walk over both encodings; each step meets one pair of overlapping tokens."""
-        left, right = [self.first_bytes[number] for number in first], [self.second_bytes[number] for number in second]
-        if b"".join(left) != text or b"".join(right) != text:
-            return Aligned()
-        left_ends, right_ends = list(accumulate(map(len, left))), list(accumulate(map(len, right)))
-        groups, pairs, at, to, start = [], [], 0, 0, (0, 0)
-        while at < len(first):
-            pairs.append(pair_of(first[at], second[to]))
-            end, other = left_ends[at], right_ends[to]
-            at += end <= other
-            to += other <= end
-            if end == other:
-                groups.append(f"{','.join(map(str, first[start[0] : at]))}|{','.join(map(str, second[start[1] : to]))}")
-                start = at, to
-        return Aligned(True, len(first), len(second), len(groups), ";".join(groups), tuple(pairs))
+        self.lengths = [np.array(list(map(len, side)), np.int64) for side in (self.first_bytes, self.second_bytes)]
+        self.line_end = self.words.encode_ordinary("\n"), self.second.encode("\n")[1:]
+
+    def _spelt(self, text: str, first: list[int], second: list[int]) -> bool:
+        return b"".join([self.first_bytes[number] for number in first]) == b"".join([self.second_bytes[number] for number in second]) == text.encode()
+
+    def _encode(self, pieces: list[str]) -> tuple[list[str], list[bool], list[int], list[int]]:
+        """Both encodings of all pieces with a line end before each: the pieces in that order, whether their bytes differ, and the ids."""
+        words, others, ordered, first, second = [], [], [], [], []
+        for piece in pieces:
+            (words if WORD.fullmatch(piece) else others).append(piece)
+        for at in range(0, len(words), TOGETHER):
+            part = words[at : at + TOGETHER]
+            text = "\n" + "\n".join(part)
+            left, right = self.words.encode_ordinary(text), self.second.encode(text)[1:]
+            if self._spelt(text, left, right):
+                ordered += part
+                first += left
+                second += right
+            else:
+                others += part
+        differ = [False] * len(ordered)
+        for piece in others:
+            left, right = self.first.encode(piece, add_special_tokens=False).ids, self.second.encode("\n" + piece)[2:]
+            differ.append(not self._spelt(piece, left, right))
+            for ids, start, found in ((first, self.line_end[0], left), (second, self.line_end[1], right)):
+                ids += start if differ[-1] else start + found
+        return ordered + others, differ, first, second
+
+    def align(self, pieces: list[str], spell: bool = False) -> Aligned:
+        """Align many pieces at once; groups are written out only if asked for."""
+        pieces, differ, *ids = self._encode(pieces)
+        left, right = (np.array(side, np.int64) for side in ids)
+        stops = np.array([1 if other else 1 + len(piece.encode()) for piece, other in zip(pieces, differ, strict=True)], np.int64).cumsum()
+        size = int(stops[-1])
+        left_ends, right_ends = ends_of(self.lengths[0][left], size), ends_of(self.lengths[1][right], size)
+        ends = np.flatnonzero(left_ends | right_ends)  # at each of them ends one pair of overlapping tokens
+        at, to = left_ends.cumsum()[ends - 1], right_ends.cumsum()[ends - 1]
+        piece = np.searchsorted(stops, ends)
+        own = ends != np.concatenate(([0], stops))[piece] + 1  # not the line end before the piece
+        closing = left_ends[ends] & right_ends[ends]
+        counts = [np.bincount(part, minlength=len(pieces)) for part in (np.searchsorted(stops, np.flatnonzero(left_ends)), np.searchsorted(stops, np.flatnonzero(right_ends)), piece[closing & own], piece[own])]
+        figures = np.column_stack([differ, counts[0] - 1, counts[1] - 1, *counts[2:]])
+        groups = self._groups(*ids, at[closing] + 1, to[closing] + 1, own[closing], counts[2]) if spell else []
+        return Aligned(pieces, figures, (left[at] << 32 | right[to])[own], groups)
+
+    @staticmethod
+    def _groups(left: list[int], right: list[int], left_stops: np.ndarray, right_stops: np.ndarray, own: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The groups of every piece: ids of both sides up to each stop, counts of them a piece."""
+        names = [list(map(str, side)) for side in (left, right)]
+        cuts = zip(pairwise([0, *left_stops.tolist()]), pairwise([0, *right_stops.tolist()]), own.tolist(), strict=True)
+        groups = [f"{','.join(names[0][start:stop])}|{','.join(names[1][begin:end])}" for (start, stop), (begin, end), kept in cuts if kept]
+        return [";".join(groups[start:stop]) for start, stop in pairwise([0, *counts.cumsum().tolist()])]
 
 
 def linked_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
     """Pairs of overlapping tokens and how often they are linked (pair, links), several rows a pair."""
 
-    def counted(known: dict[str, Aligned], times: Counter[str]) -> pa.RecordBatch:
-        found = [known[piece].pairs for piece in times]
-        pairs, place = np.unique(np.fromiter(chain.from_iterable(found), np.int64), return_inverse=True)
+    def counted(found: list[Aligned], times: list[int]) -> pa.RecordBatch:
+        """Add up the pairs of all pieces, each as often as its piece occurred."""
+        sizes = np.concatenate([np.zeros(0, np.int64), *[part.figures[:, -1] for part in found]])
+        pairs, place = np.unique(np.concatenate([np.zeros(0, np.int64), *[part.pairs for part in found]]), return_inverse=True)
         links = np.zeros(len(pairs), np.int64)
-        np.add.at(links, place, np.repeat(np.fromiter(times.values(), np.int64), [len(part) for part in found]))
+        np.add.at(links, place, np.repeat(np.array(times, np.int64), sizes))
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], ["pair", "links"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, known, times = Aligner(first, second), {}, Counter()
+        aligner, times, found, differ = Aligner(first, second), Counter(), [], set()
         for batch in small_batches(batches):
             texts = [cut(" " + text) for text in batch.column(0).to_pylist()]
-            new = list(set().union(*texts) - known.keys())
-            known.update(zip(new, aligner.align(new), strict=True))
+            if new := list(set().union(*texts) - times.keys()):
+                found.append(aligner.align(new))
+                times.update(dict.fromkeys(found[-1].pieces, 0))
+                differ.update(found[-1].pieces[row] for row in np.flatnonzero(found[-1].figures[:, 0]))
             for pieces in texts:
-                if all([known[piece].same_bytes for piece in pieces]):
+                if differ.isdisjoint(pieces):
                     times.update(pieces)
-            if len(known) > PIECES:
-                yield counted(known, times)
-                known, times = {}, Counter()
-        yield counted(known, times)
+            if len(times) > PIECES:
+                yield counted(found, list(times.values()))
+                times, found, differ = Counter(), [], set()
+        yield counted(found, list(times.values()))
 
     return docs.where("text <> ''").select("text").mapInArrow(count, "pair long, links long")
 
@@ -185,14 +243,12 @@ def measure(docs: DataFrame, first: str, second: str, counts: PairCounts) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     others = [name for name in docs.columns if name != "text"]
 
-    def judged(found: list[Aligned]) -> np.ndarray:
-        """One row per piece: whether its bytes differ, then its figures."""
-        sizes = np.array([len(part.pairs) for part in found], np.int64)
-        links, best = shared.value.look_up(np.fromiter(chain.from_iterable(part.pairs for part in found), np.int64))
-        ends = sizes.cumsum()
+    def judged(found: Aligned) -> np.ndarray:
+        """The figures of every piece with those of its links' counts."""
+        links, best = shared.value.look_up(found.pairs)
+        ends = found.figures[:, -1].cumsum()
         sums = [np.concatenate(([0], values.cumsum(dtype=np.int64))) for values in (best, links)]
-        plain = np.array([(not part.same_bytes, part.n_first, part.n_second, part.n_groups) for part in found], np.int64)
-        return np.column_stack([plain, sizes, *[total[ends] - total[ends - sizes] for total in sums]])
+        return np.column_stack([found.figures, *[total[ends] - total[ends - found.figures[:, -1]] for total in sums]])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, place, figures, groups = Aligner(first, second), {}, np.zeros((0, 1 + len(FIGURES)), np.int64), []
@@ -201,9 +257,10 @@ def measure(docs: DataFrame, first: str, second: str, counts: PairCounts) -> Dat
                 place, figures, groups = {}, figures[:0], []
             texts = [cut(" " + text) if text else [] for text in batch.column("text").to_pylist()]
             if new := list(set().union(*texts) - place.keys()):
-                found = aligner.align(new)
-                place.update(zip(new, range(len(place), len(place) + len(new)), strict=True))
-                figures, groups = np.concatenate([figures, judged(found)]), groups + [part.groups for part in found]
+                found = aligner.align(new, spell=True)
+                place.update(zip(found.pieces, range(len(place), len(place) + len(new)), strict=True))
+                figures = np.concatenate([figures, judged(found)])
+                groups += found.groups
             sums, spelt = np.zeros((len(texts), len(FIGURES)), np.int64), []
             for row, pieces in enumerate(texts):
                 places = [place[piece] for piece in pieces]

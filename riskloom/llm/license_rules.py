@@ -76,7 +76,7 @@ ms-pl | trademark | no trademark license this license does not grant you rights
 busl-1.1 | production | the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work
 sspl-1.0 | service | if you make the functionality of the program or a modified version available to third parties as a service
 elastic-2.0 | managed | you may not provide the software to third parties as a hosted or managed service
-proprietary | confidential | this (?:software|document|file|material) (?:is|contains) (?:the )?(?:proprietary and confidential|confidential and proprietary)
+proprietary | confidential | this (?:software|document|file|material) (?:is|contains) (?:the )?(?:proprietary and )?confidential(?: and proprietary)?(?: information)?
 proprietary | prohibited | unauthorized (?:copying|reproduction|use|distribution) (?:[^ ]+ ){0,12}is (?:strictly )?prohibited
 proprietary | permission | no part of this (?:publication|document|book|work|website|site|article) may be reproduced (?:[^ ]+ ){0,30}without (?:the )?(?:prior |express |written )*permission
 
@@ -269,7 +269,8 @@ public-domain | domain | (?:released|placed|dedicated|is|are) (?:in|into|to) the
 copyleft | copyleft | copyleft
 proprietary | reserved | all rights (?:are )?strictly reserved
 no-derivatives | derivative | no derivative works (?:are )?(?:allowed|permitted)
-non-commercial | commercial | (?:for )?(?:non commercial|noncommercial) use only
+non-commercial | noncommercial | (?:for )?noncommercial use only
+non-commercial | commercial | (?:for )?non commercial use only
 non-commercial | commercial | not (?:be used )?for commercial (?:use|purposes)
 personal-use | personal | for (?:your )?personal (?:and )?(?:non commercial )?use only
 educational-use | educational | for educational (?:use|purposes) only
