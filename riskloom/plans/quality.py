@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import marts, quality, star
 from riskloom.operators.staging import stage_complaints
-from riskloom.plans.warehouse import complaint_feed, current_complaints_table, enriched_complaints
+from riskloom.plans.warehouse import SCORED, complaint_feed, current_complaints_table, enriched_complaints
 
 #: Fields the source declares not null, checked on staged complaints.
 REQUIRED_STAGED = ["product", "issue", "company", "received_at", "is_timely_response"]
@@ -38,7 +38,7 @@ def check_not_null_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_unique(star.dim_product(enriched_complaints(spark, data_dir)), "product_key")
+    return quality.check_unique(star.dim_product(enriched_complaints(spark, data_dir, "product", "sub_product")), "product_key")
 
 
 def check_accepted_values_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def check_accepted_values_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    enriched = enriched_complaints(spark, data_dir)
+    enriched = enriched_complaints(spark, data_dir, *SCORED)
     fact = star.fct_complaints(enriched)
     return fact, {
         "company": marts.company_risk_from_complaints(enriched),
@@ -63,10 +63,10 @@ def reconcile_mart_totals_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def reconcile_score_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_complaints(spark, data_dir)
+    enriched = enriched_complaints(spark, data_dir, *SCORED)
     scorecard = marts.company_risk_from_complaints(enriched)
     return quality.reconcile_score_rows(scorecard, marts.company_risk_score(scorecard))
 
 
 def check_trend_lag_continuity_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_trend_lag_continuity(marts.monthly_trend(star.fct_complaints(enriched_complaints(spark, data_dir))))
+    return quality.check_trend_lag_continuity(marts.monthly_trend(star.fct_complaints(enriched_complaints(spark, data_dir, *SCORED))))

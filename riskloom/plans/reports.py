@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import anomalies, approx, marts, reports, star
-from riskloom.plans.warehouse import complaint_feed, current_complaints_table, enriched_complaints
+from riskloom.plans.warehouse import SCORED, complaint_feed, current_complaints_table, enriched_complaints
 
 
 def executive_overview_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,13 +15,13 @@ def executive_overview_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_concentration_table(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    enriched = enriched_complaints(spark, data_dir)
+    enriched = enriched_complaints(spark, data_dir, *SCORED)
     scores = marts.company_risk_score(marts.company_risk_from_complaints(enriched))
     return reports.company_concentration(scores, top)
 
 
 def product_issue_drivers_table(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    return reports.product_issue_drivers(enriched_complaints(spark, data_dir), top)
+    return reports.product_issue_drivers(enriched_complaints(spark, data_dir, *SCORED), top)
 
 
 def approx_monthly_distinct_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +33,12 @@ def approx_top_companies_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_send_delay_quantiles_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_send_delay_quantiles(enriched_complaints(spark, data_dir))
+    return approx.approx_send_delay_quantiles(enriched_complaints(spark, data_dir, "product", "date_sent_to_company"))
 
 
 def complaint_spikes_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.complaint_spikes(enriched_complaints(spark, data_dir))
+    return anomalies.complaint_spikes(enriched_complaints(spark, data_dir, "company", "product"))
 
 
 def emerging_issues_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.emerging_issues(enriched_complaints(spark, data_dir))
+    return anomalies.emerging_issues(enriched_complaints(spark, data_dir, "issue"))

@@ -60,11 +60,12 @@ def scored_documents(current: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 @dataclass
 class TopicRun:
-    """A topic model fitted to documents, with their weights."""
+    """A topic model fitted to documents: their topic weights, and the term weights it was fitted to."""
 
     model: topics.TopicModel
     keywords: DataFrame
     doc_weights: DataFrame
+    weights: DataFrame
     cached: list
 
     def release(self) -> None:
@@ -74,12 +75,21 @@ class TopicRun:
 
 
 def fit_document_topics(docs: DataFrame, stop_words: DataFrame, k: int = 6, max_iter: int = 400, seed: int = 42) -> TopicRun:
-    """Fit topics to the TF-IDF weights of ``docs`` (complaint_id, cleaned)."""
+    """Fit topics to the TF-IDF weights of ``docs`` (complaint_id, cleaned).
+
+    Documents without a vocabulary term have a weight of zero for every topic.
+    """
     vocabulary, weights = text.tfidf(docs.select("complaint_id", "cleaned"), stop_words)
     vocabulary, weights = topics.cut_lineage(vocabulary), topics.cut_lineage(weights)
     model = topics.fit_topics(weights, vocabulary, k=k, max_iter=max_iter, seed=seed)
-    doc_weights = model.transform(topics.document_matrix(weights))
-    return TopicRun(model, topics.topic_keywords(model.topic_terms()), doc_weights, [vocabulary, weights])
+    doc_weights = every_document(docs, model.transform(topics.document_matrix(weights)), model.k)
+    return TopicRun(model, topics.topic_keywords(model.topic_terms()), doc_weights, weights, [vocabulary, weights])
+
+
+def every_document(docs: DataFrame, doc_weights: DataFrame, k: int) -> DataFrame:
+    """One row of k topic weights per document, all zero for those that doc_weights lacks."""
+    zeros = F.array_repeat(F.lit(0.0), k)
+    return docs.select("complaint_id").join(doc_weights, "complaint_id", "left").select("complaint_id", F.coalesce("weights", zeros).alias("weights"))
 
 
 @dataclass
@@ -131,7 +141,7 @@ def text_features(
             "narrative_word_count",
         )
     )
-    return TextFeatureRun(run.model, run.keywords, run.doc_weights, [docs, *run.cached], features)
+    return TextFeatureRun(run.model, run.keywords, run.doc_weights, run.weights, [docs, *run.cached], features)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -258,11 +268,7 @@ def apply_topic_model(model: topics.TopicModel, docs: DataFrame, stop_words: Dat
     """
     tf = text.term_frequencies(text.document_terms(docs, stop_words))
     weights = text.tfidf_from_frequencies(tf, model.vocabulary)
-    doc_weights = model.transform(topics.document_matrix(weights))
-    zeros = F.array_repeat(F.lit(0.0), model.k)
-    scored = docs.select("complaint_id").join(doc_weights, "complaint_id", "left").select(
-        "complaint_id", F.coalesce("weights", zeros).alias("weights")
-    )
+    scored = every_document(docs, model.transform(topics.document_matrix(weights)), model.k)
     return topics.assign_topics(scored).select("complaint_id", "topic_id").join(scored, "complaint_id")
 
 

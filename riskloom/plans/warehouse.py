@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators import marts, star
 from riskloom.operators.extract import current_complaints, drop_blank_ids
@@ -47,8 +48,20 @@ def staged_complaints_table(spark: SparkSession, data_dir: str, quarantine_to: s
     return staged
 
 
-def enriched_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged, _ = stage_complaints(current_complaints_table(spark, data_dir))
+#: Source fields behind the measures, spreads and names of the scorecards and trends.
+SCORED = ("company", "product", "sub_product", "issue", "sub_issue", "state", "timely")
+
+
+def enriched_complaints(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Enriched current complaints, from the received date and the given source fields alone; all fields by default.
+
+    Other fields are neither read nor shuffled when the newest versions are found; they are null.
+    """
+    feed = complaint_feed(spark, data_dir)
+    if fields:
+        feed = feed.select("complaint_id", "date_received", *fields, "published_at")
+    unread = {name: F.lit(None).cast("string") for name in FEED_COLUMNS if name not in feed.columns}
+    staged, _ = stage_complaints(current_complaints(feed).withColumns(unread))
     return enrich_complaints(staged)
 
 
@@ -58,27 +71,27 @@ def enriched_complaints_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_company_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_company(enriched_complaints(spark, data_dir))
+    return star.dim_company(enriched_complaints(spark, data_dir, "company"))
 
 
 def dim_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_product(enriched_complaints(spark, data_dir))
+    return star.dim_product(enriched_complaints(spark, data_dir, "product", "sub_product"))
 
 
 def dim_issue_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_issue(enriched_complaints(spark, data_dir))
+    return star.dim_issue(enriched_complaints(spark, data_dir, "issue", "sub_issue"))
 
 
 def dim_geography_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_geography(enriched_complaints(spark, data_dir))
+    return star.dim_geography(enriched_complaints(spark, data_dir, "state"))
 
 
 def dim_submission_channel_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_submission_channel(enriched_complaints(spark, data_dir))
+    return star.dim_submission_channel(enriched_complaints(spark, data_dir, "submitted_via"))
 
 
 def dim_date_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_date(enriched_complaints(spark, data_dir))
+    return star.dim_date(enriched_complaints(spark, data_dir, "state"))
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,23 +105,23 @@ def fct_complaints_table(spark: SparkSession, data_dir: str, out_root: str | Non
 
 
 def company_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.company_risk_from_complaints(enriched_complaints(spark, data_dir))
+    return marts.company_risk_from_complaints(enriched_complaints(spark, data_dir, *SCORED))
 
 
 def product_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.product_risk_from_complaints(enriched_complaints(spark, data_dir))
+    return marts.product_risk_from_complaints(enriched_complaints(spark, data_dir, *SCORED))
 
 
 def issue_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.issue_risk_from_complaints(enriched_complaints(spark, data_dir))
+    return marts.issue_risk_from_complaints(enriched_complaints(spark, data_dir, *SCORED))
 
 
 def geography_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.geography_risk_from_complaints(enriched_complaints(spark, data_dir))
+    return marts.geography_risk_from_complaints(enriched_complaints(spark, data_dir, *SCORED))
 
 
 def monthly_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.monthly_trend(fact(spark, data_dir))
+    return marts.monthly_trend(star.fct_complaints(enriched_complaints(spark, data_dir, *SCORED)))
 
 
 def company_risk_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,20 +129,20 @@ def company_risk_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_product_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_complaints(spark, data_dir)
+    enriched = enriched_complaints(spark, data_dir, *SCORED)
     return marts.company_product_risk(star.fct_complaints(enriched), star.dim_company(enriched))
 
 
 def product_monthly_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.product_monthly_trend(enriched_complaints(spark, data_dir))
+    return marts.product_monthly_trend(enriched_complaints(spark, data_dir, *SCORED))
 
 
 def issue_monthly_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.issue_monthly_trend(enriched_complaints(spark, data_dir))
+    return marts.issue_monthly_trend(enriched_complaints(spark, data_dir, *SCORED))
 
 
 def highest_risk_combinations_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.highest_risk_combinations(enriched_complaints(spark, data_dir))
+    return marts.highest_risk_combinations(enriched_complaints(spark, data_dir, *SCORED))
 
 
 def complaint_history_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def test_alignment_equals_brute_force_over_whole_texts(spark, texts):
 
 
 def test_counts_in_several_tables(spark, texts, monkeypatch):
-    monkeypatch.setattr(alignment, "PAIRS", 40)
+    monkeypatch.setattr(alignment, "PAIRS", 700)
     assert aligned(spark, texts[:300]) == brute_force(texts[:300])
 
 
