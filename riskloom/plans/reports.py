@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import anomalies, approx, marts, reports, star
+from riskloom.operators import anomalies, approx, entities, lateness, marts, reports, star
 from riskloom.plans.warehouse import SCORED, complaint_feed, current_complaints_table, enriched_complaints
 
 
@@ -42,3 +44,18 @@ def complaint_spikes_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emerging_issues_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.emerging_issues(enriched_complaints(spark, data_dir, "issue"))
+
+
+def expected_monthly_volume_table(spark: SparkSession, data_dir: str, as_of: date | str = "2026-01-05") -> DataFrame:
+    """Monthly volume corrected for complaints that are still to be published."""
+    return lateness.expected_monthly_volume(complaint_feed(spark, data_dir), as_of)
+
+
+def time_to_close_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long complaints about each product stay open."""
+    return lateness.time_to_close(complaint_feed(spark, data_dir))
+
+
+def company_entities_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names linked to one entity each."""
+    return entities.company_entities(enriched_complaints(spark, data_dir, "company"))
