@@ -30,12 +30,10 @@ from riskloom.llm.perfect_hash import PerfectHash
 from riskloom.llm.storage import store
 from riskloom.llm.tokens import BYTE_LETTERS, DOUBLE_BLANK
 
-#: A word with the space before it, or a line end; for texts without neighbouring blanks.
-PIECE = re.compile(r"\n| [^ \n]*|[^ \n]+")
 LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 #: A piece that can be encoded together with others, and how many are.
-WORD = re.compile(r" ?\S{1,200}")
-TOGETHER = 1000
+WORD = re.compile(r"[ \n]?\S{1,200}")
+TOGETHER = 200
 #: How byte-level tokenizers split a text before merging.
 SPLITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces remembered per Python worker, about 300 bytes each.
@@ -61,8 +59,17 @@ class Aligned(NamedTuple):
 
 
 def cut(text: str) -> list[str]:
-    """Pieces that both tokenizers encode independently of each other."""
-    return LONE_SPACE.split(text) if DOUBLE_BLANK.search(text) else PIECE.findall(text)
+    """Pieces of a space and the text that both tokenizers encode independently of each other.
+
+    Mostly words, written without the space before them or with the line end before them.
+    """
+    whole = " " + text
+    return LONE_SPACE.split(whole) if DOUBLE_BLANK.search(whole) else text.replace("\n", " \n").split(" ")
+
+
+def spelling(piece: str) -> str:
+    """The text that a piece stands for."""
+    return piece if piece.startswith((" ", "\n")) else " " + piece
 
 
 def ends_of(lengths: np.ndarray, size: int) -> np.ndarray:
@@ -97,6 +104,8 @@ class Aligner:
             self.first_bytes[number] = token
         self.second_bytes = [bytes([int(name[3:5], 16)]) if self.second.is_byte(number) else name.replace("\u2581", " ").encode() for number, name in enumerate(names)]
         self.lengths = [np.array(list(map(len, side)), np.int64) for side in (self.first_bytes, self.second_bytes)]
+        numbers = range(max(len(self.first_bytes), len(self.second_bytes)))
+        self.written = {sign: np.array([f"{number}{sign}" for number in numbers], object) for sign in ",|;"}
         self.line_end = self.words.encode_ordinary("\n"), self.second.encode("\n")[1:]
 
     def _spelt(self, text: str, first: list[int], second: list[int]) -> bool:
@@ -109,7 +118,7 @@ class Aligner:
             (words if WORD.fullmatch(piece) else others).append(piece)
         for at in range(0, len(words), TOGETHER):
             part = words[at : at + TOGETHER]
-            text = "\n" + "\n".join(part)
+            text = "\n" + "\n".join(map(spelling, part))
             left, right = self.words.encode_ordinary(text), self.second.encode(text)[1:]
             if self._spelt(text, left, right):
                 ordered += part
@@ -119,8 +128,9 @@ class Aligner:
                 others += part
         differ = [False] * len(ordered)
         for piece in others:
-            left, right = self.first.encode(piece, add_special_tokens=False).ids, self.second.encode("\n" + piece)[2:]
-            differ.append(not self._spelt(piece, left, right))
+            text = spelling(piece)
+            left, right = self.first.encode(text, add_special_tokens=False).ids, self.second.encode("\n" + text)[2:]
+            differ.append(not self._spelt(text, left, right))
             for ids, start, found in ((first, self.line_end[0], left), (second, self.line_end[1], right)):
                 ids += start if differ[-1] else start + found
         return ordered + others, differ, first, second
@@ -129,7 +139,7 @@ class Aligner:
         """Align many pieces at once; groups are written out only if asked for."""
         pieces, differ, *ids = self._encode(pieces)
         left, right = (np.array(side, np.int64) for side in ids)
-        stops = np.array([1 if other else 1 + len(piece.encode()) for piece, other in zip(pieces, differ, strict=True)], np.int64).cumsum()
+        stops = np.array([1 if other else 1 + len(spelling(piece).encode()) for piece, other in zip(pieces, differ, strict=True)], np.int64).cumsum()
         size = int(stops[-1])
         left_ends, right_ends = ends_of(self.lengths[0][left], size), ends_of(self.lengths[1][right], size)
         ends = np.flatnonzero(left_ends | right_ends)  # at each of them ends one pair of overlapping tokens
@@ -139,16 +149,23 @@ class Aligner:
         closing = left_ends[ends] & right_ends[ends]
         counts = [np.bincount(part, minlength=len(pieces)) for part in (np.searchsorted(stops, np.flatnonzero(left_ends)), np.searchsorted(stops, np.flatnonzero(right_ends)), piece[closing & own], piece[own])]
         figures = np.column_stack([differ, counts[0] - 1, counts[1] - 1, *counts[2:]])
-        groups = self._groups(*ids, at[closing] + 1, to[closing] + 1, own[closing], counts[2]) if spell else []
+        groups = self._groups(left, right, at[closing] + 1, to[closing] + 1, counts[0] + counts[1]) if spell else []
         return Aligned(pieces, figures, (left[at] << 32 | right[to])[own], groups)
 
-    @staticmethod
-    def _groups(left: list[int], right: list[int], left_stops: np.ndarray, right_stops: np.ndarray, own: np.ndarray, counts: np.ndarray) -> list[str]:
-        """The groups of every piece: ids of both sides up to each stop, counts of them a piece."""
-        names = [list(map(str, side)) for side in (left, right)]
-        cuts = zip(pairwise([0, *left_stops.tolist()]), pairwise([0, *right_stops.tolist()]), own.tolist(), strict=True)
-        groups = [f"{','.join(names[0][start:stop])}|{','.join(names[1][begin:end])}" for (start, stop), (begin, end), kept in cuts if kept]
-        return [";".join(groups[start:stop]) for start, stop in pairwise([0, *counts.cumsum().tolist()])]
+    def _groups(self, left: np.ndarray, right: np.ndarray, left_stops: np.ndarray, right_stops: np.ndarray, tokens: np.ndarray) -> list[str]:
+        """The groups of every piece written out. Groups end at the stops; tokens counts those of both sides for each piece.
+
+        Every id with the sign behind it is put in its place among those of all pieces, first
+        side before second within a group; then each piece joins its own.
+        """
+        out = np.empty(len(left) + len(right), object)
+        places = np.arange(len(left)), np.arange(len(right))
+        group = np.searchsorted(left_stops, places[0], "right"), np.searchsorted(right_stops, places[1], "right")
+        last = places[0] + 1 == left_stops[group[0]], places[1] + 1 == right_stops[group[1]]
+        out[places[0] + np.concatenate(([0], right_stops))[group[0]]] = np.where(last[0], self.written["|"][left], self.written[","][left])
+        out[places[1] + left_stops[group[1]]] = np.where(last[1], self.written[";"][right], self.written[","][right])
+        parts, ends = out.tolist(), tokens.cumsum().tolist()
+        return ["".join(parts[start + 2 : end])[:-1] for start, end in pairwise([0, *ends])]  # without the line end before the piece
 
 
 def linked_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
@@ -165,7 +182,7 @@ def linked_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, times, found, differ = Aligner(first, second), Counter(), [], set()
         for batch in small_batches(batches):
-            texts = [cut(" " + text) for text in batch.column(0).to_pylist()]
+            texts = [cut(text) for text in batch.column(0).to_pylist()]
             if new := list(set().union(*texts) - times.keys()):
                 found.append(aligner.align(new))
                 times.update(dict.fromkeys(found[-1].pieces, 0))
@@ -255,7 +272,7 @@ def measure(docs: DataFrame, first: str, second: str, counts: PairCounts) -> Dat
         for batch in small_batches(batches):
             if len(place) > PIECES:
                 place, figures, groups = {}, figures[:0], []
-            texts = [cut(" " + text) if text else [] for text in batch.column("text").to_pylist()]
+            texts = [cut(text) if text else [] for text in batch.column("text").to_pylist()]
             if new := list(set().union(*texts) - place.keys()):
                 found = aligner.align(new, spell=True)
                 place.update(zip(found.pieces, range(len(place), len(place) + len(new)), strict=True))
@@ -263,11 +280,11 @@ def measure(docs: DataFrame, first: str, second: str, counts: PairCounts) -> Dat
                 groups += found.groups
             sums, spelt = np.zeros((len(texts), len(FIGURES)), np.int64), []
             for row, pieces in enumerate(texts):
-                places = [place[piece] for piece in pieces]
+                places = list(map(place.__getitem__, pieces))
                 total = figures[places].sum(axis=0)
                 if not total[0]:
                     sums[row] = total[1:]
-                spelt.append("" if total[0] else ";".join([groups[number] for number in places]))
+                spelt.append("" if total[0] else ";".join(map(groups.__getitem__, places)))
             yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in others], *map(pa.array, sums.T), pa.array(spelt, pa.string())], [*others, *FIGURES, "groups"])
 
     kept = "".join(f"`{name}` {docs.schema[name].dataType.simpleString()}, " for name in others)
