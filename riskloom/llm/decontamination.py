@@ -23,12 +23,12 @@ def shingles(words: str, width: int) -> Column:
 
 
 def benchmark_shingles(benchmark: DataFrame) -> DataFrame:
-    """One row per item: item_id, width and its distinct shingles. An item of fewer than five words is one shingle."""
+    """One row per item: item_id, width and its shingles, repeats included. An item of fewer than five words is one shingle."""
     items = benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") > 0)
     parts = [shingles("words", width) for width in range(1, SHINGLE_WORDS + 1)]
     width = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
     chosen = F.element_at(F.array(*parts), width)
-    return items.select("item_id", width.alias("width"), F.array_distinct(chosen).alias("shingles"))
+    return items.select("item_id", width.alias("width"), chosen.alias("shingles"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -62,7 +62,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, containment: float
 
     same = texts["doc_id"].eqNullSafe(suspects["doc_id"]) & (texts["text_hash"] == suspects["text_hash"])
     suspected = texts.join(broadcast_if_small(suspects, 24), same, "left_semi").select("doc_id", "text_hash", words_of("text").alias("words"))
-    exact = suspected.select("doc_id", "text_hash", F.explode(F.array_distinct(F.concat(none, *[shingles("words", width) for width in widths]))).alias("shingle"))
+    exact = suspected.select("doc_id", "text_hash", F.explode(F.concat(none, *[shingles("words", width) for width in widths])).alias("shingle"))
     met = exact.join(broadcast_if_small(items, 200), "shingle").select("doc_id", "text_hash", "item_id", "shingle").distinct()
     shared = met.groupBy("doc_id", "text_hash", "item_id").agg(F.count("*").alias("n_shared"))
     pairs = shared.join(broadcast_if_small(store(sizes.select("item_id", "n_shingles")), 24), "item_id")

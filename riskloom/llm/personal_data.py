@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.spans import SPAN, mask_documents, with_spans
+from riskloom.llm.spans import SPAN, bound, in_blocks, mask_documents, with_spans
 from riskloom.llm.storage import broadcast_if_small, store
 
 #: Possessive quantifiers keep long runs of these characters linear and off the stack.
@@ -62,12 +62,22 @@ def find_personal_data(docs: DataFrame, reach: int = 60, contexts: int = 3, disc
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     scanned = find_entities(texts.withColumn("text_hash", F.xxhash64("text")))
 
-    def beside(span: Column) -> Column:
-        start = F.greatest(span["start"] - reach, F.lit(0))
-        sides = [(start, span["start"] - start, F.lit(True)), (span["end"], F.lit(reach), F.lit(False))]
-        return F.array(*[F.struct(span["value"].alias("entity"), at.alias("at"), F.substring("text", at + 1, size).alias("context"), before.alias("before")) for at, size, before in sides])
+    def beside(block: Column) -> Column:
+        """The text before and behind every span of a block, read from the part of the text around the block."""
+        first = F.greatest(F.array_min(F.transform(block, lambda span: span["start"])) - reach, F.lit(0))
+        last = F.array_max(F.transform(block, lambda span: span["end"])) + reach
 
-    scanned = store(scanned.select("doc_id", "text_hash", "spans", F.flatten(F.transform("spans", beside)).alias("contexts")))
+        def sides(near: Column) -> Column:
+            def both(span: Column) -> Column:
+                start = F.greatest(span["start"] - reach, F.lit(0))
+                places = [(start, span["start"] - start, F.lit(True)), (span["end"], F.lit(reach), F.lit(False))]
+                return F.array(*[F.struct(span["value"].alias("entity"), at.alias("at"), F.substring(near["text"], at - near["start"] + 1, size).alias("context"), before.alias("before")) for at, size, before in places])
+
+            return F.flatten(F.transform(block, both))
+
+        return bound(F.struct(first.alias("start"), F.substring("text", first + 1, last - first).alias("text")), sides)
+
+    scanned = store(scanned.select("doc_id", "text_hash", "spans", F.flatten(F.transform(in_blocks(F.col("spans")), beside)).alias("contexts")))
     sides = scanned.where(F.size("spans") > 0).select("doc_id", "text_hash", F.explode("contexts").alias("side")).select("doc_id", "text_hash", "side.*").distinct()
     terms = with_spans(sides, "context", {"term": TERM}).withColumn("length", F.length("context")).select("*", F.explode("term").alias("span"))
     whole = ~((F.col("before") & (F.col("span.start") == 0) & (F.col("at") > 0)) | (~F.col("before") & (F.col("span.end") == F.col("length")) & (F.col("length") == reach)))

@@ -5,12 +5,34 @@ A span is a struct of start, end (code points, end exclusive), kind and value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,end:int,kind:string,value:string>"
 
 
+#: Spans that are worked on together. Adding to an array or text copies it, so long ones are built from parts.
+BLOCK = 256
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into arrays of BLOCK items."""
+
+    def cut(items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))
+        numbers = F.when(F.size(items) > 0, numbers).otherwise(F.array().cast("array<int>"))
+        return F.transform(numbers, lambda number: F.slice(items, number * BLOCK + 1, BLOCK))
+
+    return bound(items, cut)
+
+
 def with_spans(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
     """Add one array of spans per kind of pattern: its leftmost matches that do not overlap, in order.
 
@@ -19,22 +41,29 @@ def with_spans(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
     """
     df = df.withColumns({f"{kind}_hits": F.regexp_extract_all(text, F.lit(pattern), F.lit(0)) for kind, pattern in patterns.items()})
 
-    def placed(kind: str, pattern: str) -> Column:
+    def parts(kind: str, pattern: str) -> Column:
         hits = F.col(f"{kind}_hits")
-        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(hits))
+        gaps = F.when(F.size(hits) > 0, F.slice(F.split(text, pattern, -1), 1, F.size(hits))).otherwise(F.array().cast("array<string>"))
+        return in_blocks(F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("length"), hit.alias("hit"))))
+
+    def placed(kind: str) -> Column:
+        blocks = F.col(f"{kind}_parts")
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, part: total + part["gap"] + part["length"]))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda done, size: F.concat(done, F.array(F.element_at(done, -1) + size)))
 
         def add(done: Column, part: Column) -> Column:
-            start = done["at"] + F.length(part["gap"])
-            end = start + F.length(part["hit"])
+            start = done["at"] + part["gap"]
+            end = start + part["length"]
             span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["hit"].alias("value"))
             return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-        none = F.array().cast(f"array<{SPAN}>")
-        parts = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-        found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-        return F.when(F.size(hits) > 0, found).otherwise(none)
+        def place(block: Column, start: Column) -> Column:
+            return F.aggregate(block, F.struct(start.alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")), add, lambda done: done["spans"])
+
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), place))
 
-    return df.withColumns({kind: placed(kind, pattern) for kind, pattern in patterns.items()}).drop(*[f"{kind}_hits" for kind in patterns])
+    df = df.withColumns({f"{kind}_parts": parts(kind, pattern) for kind, pattern in patterns.items()})
+    return df.withColumns({kind: placed(kind) for kind in patterns}).drop(*[f"{kind}_{part}" for kind in patterns for part in ("hits", "parts")])
 
 
 def count_kind(spans: str, kind: str) -> Column:
@@ -56,13 +85,23 @@ def listed(spans: str, kinds: list[str], kind_first: bool) -> Column:
 def masked(text: str, spans: str) -> Column:
     """The text with every span replaced by its kind in brackets; spans that overlap become one."""
 
-    def add(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(fresh, F.concat(done["out"], kept, F.lit("["), span["kind"], F.lit("]"))).otherwise(done["out"]).alias("out"))
+    def add_block(done: Column, block: Column) -> Column:
+        end = F.array_max(F.transform(block, lambda span: span["end"]))
+        near = F.struct(done["at"].alias("start"), F.substring(text, done["at"] + 1, end - done["at"]).alias("text"))
+
+        def mask(near: Column) -> Column:
+            def add(done: Column, span: Column) -> Column:
+                fresh = span["start"] >= done["at"]
+                kept = F.substring(near["text"], done["at"] - near["start"] + 1, span["start"] - done["at"])
+                out = F.when(fresh, F.concat(done["out"], kept, F.lit("["), span["kind"], F.lit("]"))).otherwise(done["out"])
+                return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
+
+            return F.aggregate(block, F.struct(near["start"].alias("at"), F.lit("").alias("out")), add)
+
+        return bound(bound(near, mask), lambda part: F.struct(part["at"].alias("at"), F.concat(done["out"], part["out"]).alias("out")))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(F.array_sort(spans), start, add, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    return F.aggregate(in_blocks(F.array_sort(spans)), start, add_block, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
 def mask_documents(docs: DataFrame, found: DataFrame) -> DataFrame:
