@@ -1,6 +1,11 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import re
+
+import pytest
+
 from riskloom.operators import marts, star, text
+from riskloom.plans import warehouse
 from riskloom.plans.warehouse import current_complaints_table, enriched_complaints
 from riskloom.session import read_table
 
@@ -61,3 +66,20 @@ def test_jobs_without_narratives_do_not_read_them(spark, data_root):
     for df in (star.dim_geography(enriched), star.dim_company(enriched), marts.product_monthly_trend(enriched)):
         scans = [line for line in _plan(df).splitlines() if "ReadSchema" in line]
         assert scans and not any("complaint_what_happened" in line for line in scans)
+
+
+@pytest.mark.parametrize(
+    ("job", "fields"),
+    [
+        (warehouse.dim_geography_table, {"state"}),
+        (warehouse.dim_company_table, {"company"}),
+        (warehouse.company_risk_table, set(warehouse.SCORED)),
+        (warehouse.monthly_trend_table, set(warehouse.SCORED)),
+    ],
+)
+def test_scans_read_only_the_fields_in_use(spark, data_root, job, fields):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # plans shorten long schemas otherwise
+    plan = _plan(job(spark, f"{data_root}/sf0.001"))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scanned = [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan)]
+    assert scanned and all(columns <= fields | {"complaint_id", "date_received", "published_at"} for columns in scanned)
