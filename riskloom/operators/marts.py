@@ -247,6 +247,7 @@ def company_risk_score(
     components: Sequence[tuple[str, str, float]] = RISK_COMPONENTS,
     tiers: Sequence[tuple[float, str]] = RISK_TIERS,
     default_tier: str = "Low",
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Min-max scale each component to 0-100, weight, round and tier.
 
@@ -254,10 +255,11 @@ def company_risk_score(
     sum of the unrounded components, and the tier tests the rounded score.
     The minima and maxima are windows over the whole scorecard (one row per
     company, already gathered for its share and rank), so the scorecard is
-    computed once rather than once more for its bounds.
+    computed once rather than once more for its bounds.  Rows that share the
+    ``within`` columns form a scorecard of their own.
     """
     exact = "decimal(20,2)"
-    whole = Window.partitionBy()
+    whole = Window.partitionBy(*within)
     joined = scorecard_df.select(
         "*",
         *[F.min(F.col(src).cast(exact)).over(whole).alias(f"_min_{src}") for _, src, _ in components],

@@ -6,12 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import anomalies, approx, entities, lateness, marts, reports, star
+from riskloom.operators import anomalies, approx, entities, lateness, level_shifts, marts, overview, reports, star, uncertainty
 from riskloom.plans.warehouse import SCORED, complaint_feed, current_complaints_table, enriched_complaints
+from riskloom.session import output_root
+from riskloom.sources.publish import write_table
 
 
 def executive_overview_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_complaints(spark, data_dir)
+    enriched = enriched_complaints(spark, data_dir, *SCORED, "has_narrative")
     fact = star.fct_complaints(enriched)
     return reports.executive_overview(fact, enriched, star.dim_date(enriched), marts.monthly_trend(fact))
 
@@ -59,3 +61,20 @@ def time_to_close_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_entities_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company names linked to one entity each."""
     return entities.company_entities(enriched_complaints(spark, data_dir, "company"))
+
+
+def period_overview_table(spark: SparkSession, data_dir: str, ranges: DataFrame | None = None, out_root: str | None = None) -> DataFrame:
+    """Executive figures of every range of days, by default all ranges of whole months, from stored daily summaries."""
+    enriched = enriched_complaints(spark, data_dir, "company", "timely", "date_sent_to_company", "has_narrative")
+    summaries = write_table(overview.summarize_days(enriched), out_root or output_root(spark), "daily_summaries")
+    return overview.period_overview(summaries, overview.month_ranges(summaries) if ranges is None else ranges)
+
+
+def risk_score_intervals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain each company's risk score and rank are."""
+    return uncertainty.risk_score_intervals(enriched_complaints(spark, data_dir, *SCORED))
+
+
+def volume_level_shifts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the weekly volume of a company or product changed lastingly."""
+    return level_shifts.volume_level_shifts(enriched_complaints(spark, data_dir, "company", "product"))

@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions import strip_ws
 from riskloom.operators import marts, star
 from riskloom.operators.extract import current_complaints, drop_blank_ids
 from riskloom.operators.history import complaint_history
@@ -56,8 +57,12 @@ def enriched_complaints(spark: SparkSession, data_dir: str, *fields: str) -> Dat
     """Enriched current complaints, from the received date and the given source fields alone; all fields by default.
 
     Other fields are neither read nor shuffled when the newest versions are found; they are null.
+    The field has_narrative stands for the narratives where only their presence matters.
     """
     feed = complaint_feed(spark, data_dir)
+    if "has_narrative" in fields:
+        feed = feed.withColumn("complaint_what_happened", F.when(strip_ws("complaint_what_happened") != "", "present"))
+        fields = tuple("complaint_what_happened" if name == "has_narrative" else name for name in fields)
     if fields:
         feed = feed.select("complaint_id", "date_received", *fields, "published_at")
     unread = {name: F.lit(None).cast("string") for name in FEED_COLUMNS if name not in feed.columns}
