@@ -14,14 +14,11 @@ from riskloom.llm import credentials, decontamination, jobs, language, simhash
 from riskloom.llm.storage import store
 from riskloom.session import read_table
 
-#: A text is rejected if its best language saves less than this share over the second best.
-NARROW_MARGIN = 0.001
-
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear."""
     samples = language.sample_texts(docs, *jobs.LANGUAGE_SAMPLE)
-    return language.identify_language(docs, samples, NARROW_MARGIN).where(~F.col("rejected")).select(*docs.columns)
+    return language.identify_language(docs, samples, jobs.LANGUAGE_MARGIN).where(~F.col("rejected")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ TOKEN_LIMIT = 512
 SHARDS = 16
 #: Sample text per language: this many texts, this many characters of each.
 LANGUAGE_SAMPLE = (200, 1000)
+#: A text is rejected if its best language saves less than this share over the second best. On labelled
+#: texts outside the sample, fewer than one correct prediction in a hundred falls below it.
+LANGUAGE_MARGIN = 0.01
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -58,8 +61,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from three quarters of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
     samples = language.sample_texts(docs.where(~held_out("doc_id")), *LANGUAGE_SAMPLE)
-    found = language.identify_language(docs.select("doc_id", "text"), samples)
-    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+    found = language.identify_language(docs.select("doc_id", "text"), samples, LANGUAGE_MARGIN)
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,10 @@ LEVEL = 3
 def sample_texts(labelled: DataFrame, texts_per_language: int, chars_per_text: int) -> dict[str, str]:
     """One string of sample text per language, the most frequent language first.
 
-    It holds the beginnings of about texts_per_language texts, so about
+    It holds one passage each of about texts_per_language texts, so about
     texts_per_language * chars_per_text characters, or of all where there are fewer.
-    Hashes choose the texts, and copies of a text count once.
+    Hashes choose the texts and the places of the passages, as many texts may open with
+    the same lines. Copies of a text count once.
     """
     hashed = labelled.where("lang IS NOT NULL AND text <> ''").select("lang", F.xxhash64("text").alias("hash"), "text")
     languages = hashed.groupBy("lang", "hash").count().groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("texts")).orderBy(F.desc("rows"), "lang").collect()
@@ -34,7 +35,9 @@ def sample_texts(labelled: DataFrame, texts_per_language: int, chars_per_text: i
     chosen = F.lit(False)
     for row in languages:
         chosen |= (F.col("lang") == row.lang) & (F.pmod("hash", F.lit(row.texts)) < texts_per_language)
-    for row in hashed.where(chosen).groupBy("lang", "hash").agg(F.min(F.substring("text", 1, chars_per_text)).alias("text")).orderBy("lang", "hash").collect():
+    place = F.pmod(F.crc32("text"), F.greatest(F.length("text") - chars_per_text, F.lit(0)) + 1).cast("int") + 1
+    passage = F.substring("text", place, F.lit(chars_per_text))
+    for row in hashed.where(chosen).groupBy("lang", "hash").agg(F.min(passage).alias("text")).orderBy("lang", "hash").collect():
         found[row.lang].append(row.text)
     return {lang: "\n".join(texts) for lang, texts in found.items()}
 

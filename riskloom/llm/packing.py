@@ -42,14 +42,22 @@ class _Underfull:
     def __init__(self, bins: list[list[int]], sizes: list[int], capacity: int):
         self.bins, self.size, self.capacity = bins, np.array(sizes, np.int64), capacity
         self.fill = np.array([sum(sizes[item] for item in items) for items in bins], np.int64)
-        self.items = np.array([item for items in bins for item in items], np.int64)
         self.bin_of = np.zeros(len(sizes), np.int64)
         for number, items in enumerate(bins):
             self.bin_of[items] = number
 
-    def list_pairs(self) -> None:
-        """List the pairs of items that now share a bin."""
-        pairs = [(first, second) for items in self.bins for at, first in enumerate(items) for second in items[:at]]
+    def list_partners(self) -> None:
+        """List the items, and the pairs that now share a bin; of equal sizes in a bin one stands for all."""
+        singles, pairs = [], []
+        for items in self.bins:
+            by_size: dict[int, list[int]] = {}
+            for item in items:
+                by_size.setdefault(int(self.size[item]), []).append(item)
+            kinds = list(by_size.values())
+            singles += [kind[0] for kind in kinds]
+            pairs += [(kind[0], other[0]) for at, kind in enumerate(kinds) for other in kinds[:at]]
+            pairs += [kind[:2] for kind in kinds if len(kind) > 1]
+        self.singles = np.array(singles, np.int64).reshape(-1, 1)
         self.pairs = np.array(pairs, np.int64).reshape(-1, 2)
 
     def waste(self) -> int:
@@ -76,7 +84,7 @@ class _Underfull:
         if len(moves):
             self.shift(item, (), int(moves[np.argmin(free[moves])]))
             return True
-        for others in (self.items[:, None], self.pairs):
+        for others in (self.singles, self.pairs):
             targets = self.bin_of[others[:, 0]]
             gains = gain - self.size[others].sum(axis=1)
             good = (gains > 0) & (gains <= free[targets]) & (gains > least[targets]) & (self.bin_of[others[:, -1]] == targets)
@@ -100,11 +108,13 @@ def empty_bins(bins: list[list[int]], sizes: list[int], capacity: int) -> list[l
     improved = True
     while improved and search.waste() >= capacity:
         improved = False
-        search.list_pairs()  # moves of the last pass have brought others together
+        search.list_partners()  # moves of the last pass have brought others together
         for source in np.argsort(search.fill, kind="stable").tolist():
+            stuck = 0  # size that found no exchange since the last one that did
             for item in sorted(search.bins[source], key=lambda item: -sizes[item]):
-                if search.bin_of[item] == source:
-                    improved |= search.improve(item)
+                if search.bin_of[item] == source and sizes[item] != stuck:
+                    stuck = 0 if search.improve(item) else sizes[item]
+                    improved |= not stuck
             if search.waste() < capacity:
                 break
     return full + [items for items in search.bins if items]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from itertools import chain, combinations, pairwise
 
@@ -170,11 +171,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, radius: int = 2) -> D
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
-    """docs without its near-duplicates: of each group the document with the smallest id stays.
+    """docs without its near-duplicates: exactly one row of each group stays, that with the smallest id.
 
-    An id that occurs on several rows goes only if each of its rows is a duplicate of
-    a smaller id; rows without an id stay.
+    Rows without an id come last in a group. Of rows with the same id any one may stay.
     """
-    groups = near_duplicate_groups(docs, width, radius).where("doc_id IS NOT NULL")
-    extra = store(groups.groupBy(F.col("doc_id").alias("extra_id")).agg(F.max("component_id").alias("root")).where("root < extra_id").select("extra_id"))
-    return docs.join(broadcast_if_small(extra, 16), docs["doc_id"] == extra["extra_id"], "left_anti")
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        groups = near_duplicate_groups(docs, width, radius)
+        extra = store(groups.where("component_id < doc_id").select(F.col("doc_id").alias("extra_id")))
+        return docs.join(broadcast_if_small(extra, 16), docs["doc_id"] == extra["extra_id"], "left_anti")
+    # Ids do not tell the rows apart, so stored row numbers do.
+    row = f"row_{uuid.uuid4().hex}"
+    numbered = store(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text"), width, radius)
+    ids = numbered.select(row, F.col("doc_id").alias("id"))
+    first = groups.join(ids, groups["doc_id"] == ids[row]).groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", row)).alias("first"))
+    kept = store(first.select(F.col(f"first.{row}").alias(row)))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)

@@ -74,5 +74,9 @@ def test_one_document_of_each_group_stays(spark):
     assert groups == {(3, 2), (2, 2), (9, 2), (4, 4), (5, 5), (6, 5), (None, 2)}
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 4, 4, 5]
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 4, 5]
+    unique = docs.where("doc_id IN (2, 3, 5, 6, 9)")
+    assert sorted(r.doc_id for r in simhash.keep_one_per_group(unique).collect()) == [2, 5]
+    nameless = docs.selectExpr("CAST(null AS long) AS doc_id", "text", "fingerprint")
+    assert simhash.keep_one_per_group(nameless).count() == 3
     assert simhash.keep_one_per_group(docs.limit(0)).count() == 0

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 from itertools import pairwise
 
 import pytest
@@ -78,6 +79,13 @@ def test_local_search_exchanges_pairs_that_its_moves_brought_together():
     assert len(pack([22, 25, 25, 51, 8, 47, 27, 42, 14, 28, 11], 100)) == 3
 
 
+@pytest.mark.parametrize("size", [40, 513])
+def test_many_equal_pieces_pack_at_once(size):
+    began = time.monotonic()
+    assert len(pack([size] * 8192, 1024)) == -(-8192 // (1024 // size))
+    assert time.monotonic() - began < 5
+
+
 def test_sequences_are_gapless(spark):
     pieces = store(spark.range(3000).selectExpr("id % 50 AS doc_id", "cast(id AS int) AS piece", "id * 37 % 100 + 1 AS length", "'x' AS offset"))
     placed = pack_sequences(pieces, 100).orderBy("sequence_id", "offset").collect()
