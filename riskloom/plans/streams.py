@@ -1,5 +1,5 @@
 """Streaming jobs run over the stored tables: each call streams everything
-available from the table's folder, in files-sized batches, to completion."""
+available from the table's folder, in batches of a bounded size, to completion."""
 
 from __future__ import annotations
 
@@ -15,15 +15,22 @@ from riskloom.streaming import jobs
 COLUMN_ORDER_HITS = ["complaint_id", "page_id", "fetched_at", "hit_rank"]
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+#: Stored size of the files that one batch reads.
+BATCH_BYTES = 1 << 30
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """A streaming read of ``<data_dir>/<name>.parquet`` with the table's own schema.
 
     A stream reads folders.  A table stored as a folder of part files is streamed by
     its own path, a table that is one file by its name within ``data_dir``.
+
+    Every batch commits its progress, its state and its own table, whatever it
+    holds, so batches are bounded by bytes: many small files share one.
     """
     folder = data_dir.rstrip("/")
     table = f"{folder}/{name}.parquet"
-    stream = spark.readStream.schema(spark.read.parquet(table).schema).option("maxFilesPerTrigger", max_files)
+    stream = spark.readStream.schema(spark.read.parquet(table).schema).option("maxBytesPerTrigger", max_bytes)
     if is_folder(spark, table):
         return stream.parquet(table)
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -159,6 +159,21 @@ def test_tables_of_one_and_of_many_files_are_streamed(spark, data_root, out_dir)
         assert spark.table(name).count() == feed.count()
 
 
+def test_small_files_of_a_stream_share_a_batch(spark, data_root, out_dir):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/complaint_feed.parquet")
+    feed.repartition(5).write.parquet(f"{out_dir}/complaint_feed.parquet")
+
+    def batches(**limit):
+        sizes = []
+        stream = table_stream(spark, out_dir, "complaint_feed", **limit)
+        stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True).start().awaitTermination()
+        assert sum(sizes) == feed.count()
+        return len(sizes)
+
+    assert batches() == 1
+    assert batches(max_bytes=1) == 5
+
+
 def test_declared_tests_find_planted_faults(spark):
     parents = spark.createDataFrame([("a", 2), ("b", 1)], "key string, complaint_count long")
     facts = spark.createDataFrame([("a", "x"), ("a", None), ("c", "y"), ("c", "y")], "key string, label string")
