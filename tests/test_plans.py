@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.operators import marts, star, text
 from riskloom.plans import warehouse
+from riskloom.plans.text import cleaned_documents
 from riskloom.plans.warehouse import current_complaints_table, enriched_complaints
 from riskloom.session import read_table
 
@@ -54,6 +55,13 @@ def test_term_counts_and_sentiment_keep_the_partitioning_by_id(spark, data_root)
     assert _unaggregated_shuffles(sentiment_plan) == []
 
 
+def test_narratives_are_cleaned_once(spark, data_root):
+    narratives = text.select_narratives(current_complaints_table(spark, f"{data_root}/sf0.001"))
+    for docs in (text.narrative_word_counts(text.clean_narratives(narratives)), cleaned_documents(narratives, "company")):
+        plan = _plan(docs).split("InMemoryRelation")[0]
+        assert plan.count("lower(") == 1
+
+
 def test_scorecards_shuffle_only_pre_aggregated_rows(spark, data_root):
     enriched = enriched_complaints(spark, f"{data_root}/sf0.001")
     for job in (marts.company_risk_from_complaints, marts.product_risk_from_complaints, marts.geography_risk_from_complaints):

@@ -54,6 +54,13 @@ def test_cleaning_examples(examples):
     assert counted == {"0": 6, "1": 13, "2": 8}
 
 
+def test_cleaning_of_odd_links_and_redactions(spark):
+    # made-up texts: addresses without a name or host, links inside words, redactions beside letters and digits
+    cases = ["@a b@ @c@d e", "me@www.site.org now", "seehttp://x.io/y\u00a0next", "xx\u00e9 xx_ \u00e9xx x xxx", "thanks\u3000thank thankful", "\u0661\u0662 7up 42"]
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert [r[0] for r in df.select(text.clean_text("t")).collect()] == [python_clean(t) for t in cases]
+
+
 def test_urgency_examples(examples):
     got = {r.complaint_id: (r.urgency_flag, r.urgency_reason) for r in text.detect_urgency(examples).collect()}
     for i, (_, _, reason) in enumerate(EXAMPLES):
