@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions import parse_day, strip_ws
 from riskloom.operators.extract import drop_blank_ids, latest_per_key
-from riskloom.operators.text import urgency_columns
+from riskloom.operators.text import urgency_reason
 from riskloom.schema import FEED_COLUMNS
 from riskloom.sources.publish import publish
 from riskloom.sources.search_api import HIT_COLUMNS, classify_pages, hit_rows, quarantined_pages
@@ -121,16 +121,14 @@ ALERTS_TABLE = "urgent_alerts"
 
 
 def _alert_rows(batch: DataFrame) -> DataFrame:
-    rows = drop_blank_ids(batch)
+    """Urgent versions; the reason is a generated column, so that filtering on it does not match every text again."""
     narrative = strip_ws(F.coalesce(F.col("complaint_what_happened"), F.lit("")))
-    flag, reason = urgency_columns(narrative)
-    return rows.select(
+    return drop_blank_ids(batch).select(
         "complaint_id",
         F.col("published_at").alias("first_flagged_at"),
-        reason.alias("urgency_reason"),
+        F.explode(F.array(urgency_reason(narrative))).alias("urgency_reason"),
         "company",
-        flag.alias("_flag"),
-    ).filter(F.col("_flag") == 1).drop("_flag")
+    ).filter(F.col("urgency_reason").isNotNull())
 
 
 def _alert_merge(rows: DataFrame) -> DataFrame:

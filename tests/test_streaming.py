@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import parse_day, strip_ws
 from riskloom.operators.extract import current_complaints
-from riskloom.operators.text import urgency_columns
+from riskloom.operators.text import URGENCY_RULES, urgency_columns
 from riskloom.schema import FEED_COLUMNS
 from riskloom.sources.publish import read_published
 from riskloom.streaming import jobs
@@ -72,3 +72,9 @@ def test_weekly_volume_and_alerts_equal_batch(spark, data_root, tmp_path):
     alerts = jobs.read_alerts(spark, root)
     assert alerts.exceptAll(want).count() == 0 and want.exceptAll(alerts).count() == 0
     assert alerts.count() == alerts.select("complaint_id").distinct().count()
+
+
+def test_alerts_match_every_narrative_once(spark, data_root):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/complaint_feed.parquet")
+    plan = jobs._alert_rows(feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert all(plan.count("|".join(phrases)) == 1 for _, phrases in URGENCY_RULES)
