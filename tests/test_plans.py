@@ -91,3 +91,11 @@ def test_scans_read_only_the_fields_in_use(spark, data_root, job, fields):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     scanned = [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan)]
     assert scanned and all(columns <= fields | {"complaint_id", "date_received", "published_at"} for columns in scanned)
+
+
+def test_terms_are_counted_without_a_sorted_row_per_token(spark):
+    docs = spark.createDataFrame([("1", "late fee charged late fee")], "complaint_id string, cleaned string")  # made-up text
+    stop = spark.createDataFrame([("the",)], "word string")
+    terms = text.term_frequencies(text.document_terms(docs, stop))
+    assert "Window" not in _plan(terms) and "Sort" not in _plan(terms)
+    assert {r.term: r.tf for r in terms.collect()} == {"late": 2, "fee": 2, "charged": 1, "late fee": 2, "fee charged": 1, "charged late": 1}
