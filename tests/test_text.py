@@ -2,6 +2,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.operators import text, topics
@@ -205,3 +207,13 @@ def test_topic_keywords_and_assignment_ties(spark):
     names = topics.names_frame(spark, ["zero", "one"])
     got = {r.complaint_id: (r.topic_id, r.topic_name) for r in topics.assign_topics(weights, names).collect()}
     assert got == {"1": (1, "one"), "2": (0, "zero")}
+
+
+def test_batch_sums_equal_dense_products():
+    # made-up documents: the second has no term
+    h = np.array([[1.0, 0.0, 2.0], [0.5, 3.0, 0.0]])
+    idx, val = pa.array([[0, 2], [], [1]], pa.list_(pa.int32())), pa.array([[1.0, 0.5], [], [2.0]], pa.list_(pa.float64()))
+    w, _ = topics._solve_batch(pa.RecordBatch.from_arrays([idx, val], names=["idx", "val"]), h, h @ h.T, 200)
+    dense = np.array([[1.0, 0.0, 0.5], [0.0, 0.0, 0.0], [0.0, 2.0, 0.0]])
+    assert w == pytest.approx(topics.nnls_rows(dense @ h.T, h @ h.T, 200))
+    assert (w[1] == 0).all()
