@@ -99,3 +99,14 @@ def test_terms_are_counted_without_a_sorted_row_per_token(spark):
     terms = text.term_frequencies(text.document_terms(docs, stop))
     assert "Window" not in _plan(terms) and "Sort" not in _plan(terms)
     assert {r.term: r.tf for r in terms.collect()} == {"late": 2, "fee": 2, "charged": 1, "late fee": 2, "fee charged": 1, "charged late": 1}
+
+
+def test_terms_are_added_up_before_they_leave_a_task(spark):
+    # made-up texts; the last has characters that cleaning would remove
+    docs = spark.createDataFrame([("late fee",)] * 50 + [("late fee, Été",)], "cleaned string").coalesce(1)
+    stop = spark.createDataFrame([("the",)], "word string")
+    totals = text.term_totals(docs, stop)
+    assert {r.term: (r.df, r.total) for r in totals.collect()} == {
+        "late": (51, 51), "fee": (51, 51), "late fee": (51, 51), "Été": (1, 1), "fee Été": (1, 1)
+    }
+    assert "Generate" not in _plan(totals)
