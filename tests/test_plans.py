@@ -110,3 +110,9 @@ def test_terms_are_added_up_before_they_leave_a_task(spark):
         "late": (51, 51), "fee": (51, 51), "late fee": (51, 51), "Été": (1, 1), "fee Été": (1, 1)
     }
     assert "Generate" not in _plan(totals)
+
+
+def test_sentiment_makes_no_row_per_token(spark, data_root):
+    docs = spark.createDataFrame([("1", "The service was not good")], "complaint_id string, narrative string")  # made-up text
+    plan = _plan(text.score_sentiment(docs, read_table(spark, f"{data_root}/sf0.001", "sentiment_lexicon")))
+    assert not any(step in plan for step in ("Window", "Sort", "Generate", "Join"))
