@@ -58,6 +58,14 @@ def test_zipped_csv_reads_first_csv_member_and_fails_without_one(spark, out_dir)
         read_zipped_csv(spark, f"{out_dir}/zips", header).collect()
 
 
+def test_a_task_does_not_hold_a_mounted_archive(spark, out_dir):
+    os.makedirs(f"{out_dir}/a folder")
+    _zip(f"{out_dir}/a folder/first week.zip", [("one.csv", _csv_text([["1", "x"]], ["id", "text"]))])
+    rows = read_zipped_csv(spark, f"{out_dir}/a folder", ["id", "text"])
+    assert [tuple(row) for row in rows.collect()] == [("first week.zip", "1", "x")]
+    assert "content" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _page(page_id, status, body, fetched=None):
     return (page_id, fetched or dt.datetime(2025, 7, 1, 0, 0, page_id), "size=2&frm=0", status, body)
 
