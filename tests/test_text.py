@@ -63,6 +63,12 @@ def test_cleaning_of_odd_links_and_redactions(spark):
     assert [r[0] for r in df.select(text.clean_text("t")).collect()] == [python_clean(t) for t in cases]
 
 
+def test_distinct_parts_of_texts_are_worked_on_once():
+    # made-up texts that repeat a few parts
+    number, part, parts = text._parts(pa.array(["late fee,  late\u00a0fee", "late"]))
+    assert (number.tolist(), part.tolist(), parts) == ([0, 0, 0, 0, 1], [0, 1, 0, 2, 0], "late\nfee,\nfee")
+
+
 def test_urgency_examples(examples):
     got = {r.complaint_id: (r.urgency_flag, r.urgency_reason) for r in text.detect_urgency(examples).collect()}
     for i, (_, _, reason) in enumerate(EXAMPLES):
